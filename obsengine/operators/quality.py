@@ -87,5 +87,5 @@ def poll_gaps(r: DataFrame, limit_seconds: int = 1800, key: str = "city_id", tim
 def population_reason(population: Column) -> Column:
     """Why a population text cannot be read as a number, or null if it can."""
     return (F.when(population.isNull(), F.lit("null"))
-             .when(F.trim(F.regexp_replace(population, r"\s", " ")) == "", F.lit("empty"))
+             .when(population.rlike(r"^\s*$"), F.lit("empty"))
              .when(parse_decimal(population).isNull(), F.lit("not_a_number")))
