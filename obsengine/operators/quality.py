@@ -89,3 +89,26 @@ def population_reason(population: Column) -> Column:
     return (F.when(population.isNull(), F.lit("null"))
              .when(population.rlike(r"^\s*$"), F.lit("empty"))
              .when(parse_decimal(population).isNull(), F.lit("not_a_number")))
+
+
+def late_readings(records: DataFrame, delay_seconds: int = 600, order: tuple[str, str] = ("dump_id", "seq"),
+                  time: str = "t", block_size: int = 65536) -> DataFrame:
+    """Readings more than `delay_seconds` behind the newest reading received
+    before them, in arrival order (`order`).
+
+    The running maximum is a two-level scan: per block of `block_size`
+    arrivals a maximum, a prefix maximum over those few block rows, and a
+    running maximum inside each block. No window partition holds more than
+    one block, however the arrivals are spread over files.
+    """
+    major, minor = order
+    r = records.withColumn("block", F.floor(F.col(minor) / block_size))
+    blocks = r.groupBy(major, "block").agg(F.max(time).alias("block_max"))
+    ordered = Window.orderBy(major, "block").rowsBetween(Window.unboundedPreceding, -1)
+    before_block = blocks.select(major, "block", F.max("block_max").over(ordered).alias("before_block"))
+    inside = Window.partitionBy(major, "block").orderBy(minor).rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = r.withColumn("before_row", F.max(time).over(inside)).join(before_block, [major, "block"])
+    newest = F.greatest("before_block", "before_row")
+    return (with_prev.withColumn("newest", newest)
+                     .where(F.col(time) < F.col("newest") - delay_seconds)
+                     .drop("block", "before_block", "before_row"))
