@@ -124,3 +124,94 @@ def closed_windows(windows: DataFrame, readings: DataFrame, time: str = "t",
     newest = readings.agg(F.max(time).alias("newest"))
     cutoff = F.timestamp_seconds(newest.scalar() - F.lit(delay_seconds))
     return windows.where(F.col(f"{window}.end") <= cutoff)
+
+
+# ------------------------------------------------- bucketed (two-level) path
+
+def bucket_partials(df: DataFrame, keys: list[str], time: str = "t", slide_seconds: int = 300,
+                    measures: tuple[str, ...] = ("temp",)) -> DataFrame:
+    """Pre-aggregate rows per key and `slide_seconds` bucket of `time`.
+
+    Per bucket: rows, newest time, and per measure the non-null count, sum
+    (as double), max and min. Rows without a time fall in a null bucket, so
+    whole-history figures can still be built from the same partials. This
+    is the only aggregation over raw rows; sliding windows, baselines and
+    cut-offs are then built from the much smaller bucket table.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows"), F.max(time).alias("t_max")]
+    for m in measures:
+        aggs += [F.count(m).alias(f"{m}_n"), F.sum(F.col(m).cast("double")).alias(f"{m}_sum"),
+                 F.max(m).alias(f"{m}_max"), F.min(m).alias(f"{m}_min")]
+    return df.groupBy(*keys, F.floor(F.col(time) / slide_seconds).alias("bucket")).agg(*aggs)
+
+
+def _combine(measures: tuple[str, ...]) -> list[Column]:
+    aggs = [F.sum("rows").alias("rows"), F.max("t_max").alias("t_max")]
+    for m in measures:
+        aggs += [F.sum(f"{m}_n").alias(f"{m}_n"), F.sum(f"{m}_sum").alias(f"{m}_sum"),
+                 F.max(f"{m}_max").alias(f"{m}_max"), F.min(f"{m}_min").alias(f"{m}_min")]
+    return aggs
+
+
+def rebucket(partials: DataFrame, keys: list[str], from_seconds: int, to_seconds: int,
+             measures: tuple[str, ...] = ("temp",)) -> DataFrame:
+    """Combine partials into coarser buckets (`to_seconds` a multiple of `from_seconds`)."""
+    coarse = F.floor(F.col("bucket") * from_seconds / to_seconds)
+    return (partials.where(F.col("bucket").isNotNull())
+                    .groupBy(*keys, coarse.alias("bucket")).agg(*_combine(measures)))
+
+
+def mean_of(m: str) -> Column:
+    """The mean of a measure from its combined count and sum (null if no value)."""
+    return F.when(F.col(f"{m}_n") > 0, F.col(f"{m}_sum") / F.col(f"{m}_n"))
+
+
+def windows_from_partials(partials: DataFrame, keys: list[str], size_seconds: int = 600,
+                          slide_seconds: int = 300, measures: tuple[str, ...] = ("temp",)) -> DataFrame:
+    """Sliding windows combined from bucket partials.
+
+    A window of `size_seconds` starting every `slide_seconds` is the union of
+    size/slide consecutive buckets; each bucket is sent to the windows that
+    contain it and the partials are combined. The result has the combined
+    partial columns and a `window` struct of start and end timestamps, the
+    same shape as `F.window`.
+    """
+    if size_seconds % slide_seconds:
+        raise ValueError("window size must be a multiple of the slide")
+    hops = size_seconds // slide_seconds
+    cols = [c for c in partials.columns if c not in (*keys, "bucket")]
+    starts = F.explode(F.array(*[F.col("bucket") - i for i in range(hops)]))
+    # The null bucket (rows without a time) is dropped after the explode, so
+    # the filter stays above the partial aggregation: every consumer of the
+    # same partials then shares one shuffle, which adaptive execution reuses.
+    spread = (partials.select(*keys, starts.alias("start_bucket"), *cols)
+                      .where(F.col("start_bucket").isNotNull()))
+    combined = spread.groupBy(*keys, "start_bucket").agg(*_combine(measures))
+    start = F.col("start_bucket") * slide_seconds
+    window = F.struct(F.timestamp_seconds(start).alias("start"),
+                      F.timestamp_seconds(start + size_seconds).alias("end"))
+    return combined.select(*keys, window.alias("window"), *[c for c in combined.columns
+                                                              if c not in (*keys, "start_bucket")])
+
+
+def totals_from_partials(partials: DataFrame, keys: list[str], measures: tuple[str, ...] = ("temp",)) -> DataFrame:
+    """Whole-history partials per key (rows with and without a time)."""
+    return partials.groupBy(*keys).agg(*_combine(measures))
+
+
+def stats_columns(m: str = "temp", prefix: str = "") -> list[Column]:
+    """avg, max, min and the float range of a measure from combined partials."""
+    return [mean_of(m).alias(f"{prefix}avg"), F.col(f"{m}_max").alias(f"{prefix}max"),
+            F.col(f"{m}_min").alias(f"{prefix}min"),
+            value_range(f"{m}_max", f"{m}_min").alias(f"{prefix}diff")]
+
+
+def newest_time(partials: DataFrame) -> Column:
+    """The newest event time, as a scalar subquery over the partials."""
+    return partials.where(F.col("bucket").isNotNull()).agg(F.max("t_max")).scalar()
+
+
+def closed_by_watermark(windows: DataFrame, partials: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """Windows whose end is at or before the newest time minus the delay."""
+    cutoff = F.timestamp_seconds(newest_time(partials) - F.lit(delay_seconds))
+    return windows.where(F.col("window.end") <= cutoff)

@@ -35,6 +35,21 @@ def _timed(spark: SparkSession, table_dir: str, key: str = "sys_country") -> Dat
     return filter_not_null(_readings(spark, table_dir), "t", key)
 
 
+def country_partials(observations: DataFrame, measures: tuple[str, ...] = ("temp",)) -> DataFrame:
+    """5-minute bucket partials per country (rows without a country dropped;
+    rows without a time kept in the null bucket for whole-history figures)."""
+    r = filter_not_null(readings(observations), "sys_country")
+    return M.bucket_partials(r, ["sys_country"], "t", 300, measures)
+
+
+FEATURE_MEASURES = ("temp", "pressure", "humidity", "clouds")
+
+
+def _window_metrics(windows: DataFrame, key: str = "sys_country") -> DataFrame:
+    """Metric columns (on_avg, on_max, on_min, on_diff) of combined windows."""
+    return windows.select(key, "window", *M.stats_columns("temp", "on_"))
+
+
 # ---------------------------------------------------------------- flattening
 
 def observations_flatten(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -75,6 +90,12 @@ def country_baseline(observations: DataFrame) -> DataFrame:
     return M.key_stats(r, "sys_country", "temp").select("sys_country", "avg", "max", "min", "diff")
 
 
+def baseline_from_partials(partials: DataFrame) -> DataFrame:
+    """The per-country baseline combined from bucket partials (all rows)."""
+    totals = M.totals_from_partials(partials, ["sys_country"])
+    return totals.select("sys_country", *M.stats_columns("temp"))
+
+
 def build_baseline(spark: SparkSession, observations: DataFrame, out: str) -> DataFrame:
     """Write the baseline as one enveloped JSON file (replacing `out`) and
     read it back with its real types."""
@@ -117,9 +138,20 @@ def country_window_metrics(timed: DataFrame) -> DataFrame:
     return M.sliding_stats(timed, "sys_country", "ts", "temp")
 
 
+def country_windows(partials: DataFrame, measures: tuple[str, ...] = ("temp",)) -> DataFrame:
+    """10-minute windows sliding by 5 per country, combined from partials."""
+    return M.windows_from_partials(partials, ["sys_country"], 600, 300, measures)
+
+
 def window_metrics_batch(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Sliding-window metrics per country over the whole history, every window."""
-    return M.window_metrics_columns(country_window_metrics(_timed(spark, table_dir)))
+    """Sliding-window metrics per country over the whole history, every window.
+
+    Raw rows are aggregated once into 5-minute buckets; each window combines
+    its two buckets.
+    """
+    ensure_utc(spark)
+    partials = country_partials(read_observations(spark, table_dir))
+    return M.window_metrics_columns(_window_metrics(country_windows(partials)))
 
 
 # DuckDB windows: a row at t is in the windows starting at floor(t/300)*300 and 300 s before.
@@ -150,11 +182,15 @@ def window_deltas(timed: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def window_deltas_batch(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How far each country's 10-minute window is from its own history."""
+    """How far each country's 10-minute window is from its own history.
+
+    One scan and one aggregation of raw rows (5-minute bucket partials);
+    the windows and the baseline are both combined from the partials.
+    """
     ensure_utc(spark)
-    obs = read_observations(spark, table_dir)
-    timed = filter_not_null(readings(obs), "t", "sys_country")
-    return window_deltas(timed, country_baseline(obs))
+    partials = country_partials(read_observations(spark, table_dir))
+    windows = M.window_metrics_columns(_window_metrics(country_windows(partials)))
+    return M.baseline_deltas(M.join_baseline(windows, baseline_from_partials(partials)))
 
 
 WINDOW_DELTAS_BATCH_SQL = f"""
@@ -180,9 +216,20 @@ def window_features(timed: DataFrame) -> DataFrame:
     return M.format_window_bounds(f.select("sys_country", "window", *M.feature_stats_names()))
 
 
+def features_from_windows(windows: DataFrame) -> DataFrame:
+    """The six clustering features of combined windows, with text bounds."""
+    f = windows.select("sys_country", "window", M.mean_of("temp").alias("avg"),
+                       F.col("temp_max").alias("max"), F.col("temp_min").alias("min"),
+                       M.mean_of("pressure").alias("pressure"), M.mean_of("humidity").alias("humidity"),
+                       M.mean_of("clouds").alias("clouds"))
+    return M.format_window_bounds(f)
+
+
 def window_features_batch(spark: SparkSession, table_dir: str) -> DataFrame:
     """Clustering features per country and 10-minute window, every window."""
-    f = window_features(_timed(spark, table_dir))
+    ensure_utc(spark)
+    partials = country_partials(read_observations(spark, table_dir), FEATURE_MEASURES)
+    f = features_from_windows(country_windows(partials, FEATURE_MEASURES))
     return f.select("sys_country", "windowStart", "windowEnd", *M.feature_stats_names())
 
 
@@ -201,9 +248,12 @@ FROM win
 
 def hourly_country_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Temperature metrics per country in tumbling one-hour windows."""
-    w = M.sliding_stats(_timed(spark, table_dir), "sys_country", "ts", "temp",
-                        size="1 hour", slide=None, with_count=True)
-    w = M.format_window_bounds(w)
+    ensure_utc(spark)
+    r = filter_not_null(readings(read_observations(spark, table_dir)), "sys_country")
+    partials = M.bucket_partials(r, ["sys_country"], "t", 3600)
+    w = M.windows_from_partials(partials, ["sys_country"], 3600, 3600)
+    w = M.format_window_bounds(w.select("sys_country", "window", F.col("rows").alias("n"),
+                                        *M.stats_columns("temp", "on_")))
     return w.select("sys_country", "windowStart", "windowEnd", "n", "on_avg", "on_max", "on_min", "on_diff")
 
 
@@ -247,26 +297,24 @@ RESOLUTIONS = [("10m", 600, 300), ("1h", 3600, 3600), ("1d", 86400, 86400)]
 
 
 def multi_resolution_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Country metrics at 10-minute sliding, hourly and daily resolution, in
-    one scan and one aggregation: each row is expanded into the windows it
-    belongs to at every resolution."""
-    r = _timed(spark, table_dir)
-    starts = []
+    """Country metrics at 10-minute sliding, hourly and daily resolution from
+    one aggregation of raw rows: 5-minute bucket partials are combined into
+    10-minute windows, and re-bucketed into hours and days."""
+    ensure_utc(spark)
+    partials = country_partials(read_observations(spark, table_dir))
+    keyed = ["sys_country"]
+    parts = []
     for name, size, slide in RESOLUTIONS:
-        base = F.floor(F.col("t") / slide) * slide
-        for hop in range(size // slide):
-            starts.append(F.struct(F.lit(name).alias("resolution"), (base - hop * slide).alias("start"),
-                                   F.lit(size).alias("size")))
-    expanded = r.select("sys_country", "temp", F.explode(F.array(*starts)).alias("w"))
-    agg = (expanded.groupBy(F.col("w.resolution").alias("resolution"), "sys_country",
-                            F.col("w.start").alias("start"), F.col("w.size").alias("size"))
-           .agg(F.count(F.lit(1)).alias("n"), *[c for c in [
-               F.avg("temp").alias("on_avg"), F.max("temp").alias("on_max"), F.min("temp").alias("on_min")]]))
-    return agg.select(
-        "resolution", "sys_country",
-        format_time(F.timestamp_seconds("start")).alias("windowStart"),
-        format_time(F.timestamp_seconds(F.col("start") + F.col("size"))).alias("windowEnd"),
-        "n", "on_avg", "on_max", "on_min")
+        source = partials if slide == 300 else M.rebucket(partials, keyed, 300, slide)
+        w = M.windows_from_partials(source, keyed, size, slide)
+        parts.append(w.select(F.lit(name).alias("resolution"), "sys_country", "window",
+                              F.col("rows").alias("n"), M.mean_of("temp").alias("on_avg"),
+                              F.col("temp_max").alias("on_max"), F.col("temp_min").alias("on_min")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return M.format_window_bounds(out).select("resolution", "sys_country", "windowStart", "windowEnd",
+                                              "n", "on_avg", "on_max", "on_min")
 
 
 MULTI_RESOLUTION_METRICS_SQL = f"""
@@ -284,14 +332,19 @@ FROM w GROUP BY resolution, sys_country, ws, size
 
 def recent_vs_history_deltas(spark: SparkSession, table_dir: str,
                              cut: str = "2025-10-25 00:00:00") -> DataFrame:
-    """Windows from `cut` on compared with a baseline of the history before it."""
+    """Windows from `cut` on compared with a baseline of the history before it.
+
+    One aggregation of raw rows into 5-minute partials keyed by country and
+    side of the cut, so a cut inside a bucket still splits rows exactly.
+    """
     ensure_utc(spark)
-    r = _timed(spark, table_dir)
     cut_ts = F.to_timestamp(F.lit(cut))
-    history = r.where(F.col("ts") < cut_ts)
-    recent = r.where(F.col("ts") >= cut_ts)
-    baseline = M.key_stats(history, "sys_country", "temp")
-    windows = country_window_metrics(recent).where(F.col("window.start") >= cut_ts)
+    r = _timed(spark, table_dir).withColumn("recent", F.col("ts") >= cut_ts)
+    partials = M.bucket_partials(r, ["sys_country", "recent"], "t", 300)
+    history = partials.where(~F.col("recent")).drop("recent")
+    recent = partials.where(F.col("recent")).drop("recent")
+    baseline = baseline_from_partials(history)
+    windows = _window_metrics(country_windows(recent)).where(F.col("window.start") >= cut_ts)
     return M.baseline_deltas(M.join_baseline(M.window_metrics_columns(windows), baseline))
 
 
@@ -316,35 +369,32 @@ WHERE ws >= w.cut
 
 # ------------------------------------------------------------------ per city
 
-def city_baseline_of(r: DataFrame) -> DataFrame:
+def city_partials(observations: DataFrame) -> DataFrame:
+    """5-minute partials per city id and country (rows without id dropped)."""
+    r = filter_not_null(readings(observations), "city_id")
+    return M.bucket_partials(r, ["city_id", "sys_country"], "t", 300)
+
+
+def city_baseline_from_partials(partials: DataFrame) -> DataFrame:
     """Per city id: its most frequent country (ties to the lower code), rows
-    and temperature baseline.
+    and temperature baseline, combined from (city, country) partials.
 
-    Two aggregations, no join: first per (city, country), then per city,
-    combining the partial counts, sums and extremes. A city with a third of
-    all rows is still only pre-aggregated rows in the second step.
+    A city with a third of all rows is only a few pre-aggregated rows here.
     """
-    per_country = r.groupBy("city_id", "sys_country").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("temp").alias("temp_sum"),
-        F.count("temp").alias("temp_n"), F.max("temp").alias("max"), F.min("temp").alias("min"))
+    per_country = M.totals_from_partials(partials, ["city_id", "sys_country"])
     # Smallest (is-null, -rows, code) is the most frequent non-null country.
     rank = F.struct(F.col("sys_country").isNull().alias("missing"), (-F.col("rows")).alias("neg_rows"),
                     F.col("sys_country").alias("code"))
-    per_city = per_country.groupBy("city_id").agg(
-        F.min(rank).alias("mode"), F.sum("rows").alias("n"),
-        F.sum("temp_sum").alias("temp_sum"), F.sum("temp_n").alias("temp_n"),
-        F.max("max").alias("max"), F.min("min").alias("min"))
+    per_city = per_country.groupBy("city_id").agg(F.min(rank).alias("mode"), *M._combine(("temp",)))
     return per_city.select(
-        "city_id",
-        F.when(~F.col("mode.missing"), F.col("mode.code")).alias("sys_country"),
-        "n",
-        (F.col("temp_sum") / F.col("temp_n")).alias("avg"),
-        "max", "min", value_range("max", "min").alias("diff"))
+        "city_id", F.when(~F.col("mode.missing"), F.col("mode.code")).alias("sys_country"),
+        F.col("rows").alias("n"), *M.stats_columns("temp"))
 
 
 def city_baseline(spark: SparkSession, table_dir: str) -> DataFrame:
     """Historical temperature baseline per city id."""
-    return city_baseline_of(filter_not_null(_readings(spark, table_dir), "city_id"))
+    ensure_utc(spark)
+    return city_baseline_from_partials(city_partials(read_observations(spark, table_dir)))
 
 
 CITY_BASELINE_SQL = f"""
@@ -363,16 +413,19 @@ FROM stats s LEFT JOIN modes m ON s.city_id = m.city_id
 """
 
 
-def city_window_metrics_of(timed: DataFrame) -> DataFrame:
-    """Per city and sliding window: rows and temperature metrics, text bounds."""
-    w = M.sliding_stats(timed, "city_id", "ts", "temp", with_count=True)
-    w = M.format_window_bounds(w)
+def city_windows(partials: DataFrame) -> DataFrame:
+    """Per-city sliding windows (rows, temperature metrics), text bounds."""
+    per_city = partials.groupBy("city_id", "bucket").agg(*M._combine(("temp",)))
+    w = M.windows_from_partials(per_city, ["city_id"], 600, 300)
+    w = M.format_window_bounds(w.select("city_id", "window", F.col("rows").alias("n"),
+                                        *M.stats_columns("temp", "on_")))
     return w.select("city_id", "windowStart", "windowEnd", "n", "on_avg", "on_max", "on_min", "on_diff")
 
 
 def city_window_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sliding-window temperature metrics per city id, every window."""
-    return city_window_metrics_of(_timed(spark, table_dir, "city_id"))
+    ensure_utc(spark)
+    return city_windows(city_partials(read_observations(spark, table_dir)))
 
 
 CITY_WINDOW_METRICS_SQL = f"""
@@ -390,13 +443,15 @@ FROM win
 def city_window_deltas(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-city windows compared with each city's own baseline.
 
-    Both sides are keyed by city id and grow with the data, so this is a
-    shuffle join on city id (adaptive execution may still broadcast the
-    baseline when it measures small).
+    Windows and baselines come from the same partials. Both sides are keyed
+    by city id and grow with the data, so this is a shuffle join on city id
+    (adaptive execution may still broadcast the baseline when it measures
+    small).
     """
-    r = filter_not_null(_readings(spark, table_dir), "city_id")
-    base = city_baseline_of(r)
-    windows = city_window_metrics_of(r.where(F.col("t").isNotNull()))
+    ensure_utc(spark)
+    partials = city_partials(read_observations(spark, table_dir))
+    base = city_baseline_from_partials(partials)
+    windows = city_windows(partials)
     return (windows.join(base.select("city_id", F.col("avg").alias("b_avg"), F.col("max").alias("b_max"),
                                      F.col("min").alias("b_min"), F.col("diff").alias("b_diff")),
                          "city_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from obsengine.operators import metrics as M
 from obsengine.operators.clustering import (kmeans_fit, kmeans_score, model_save_load, training_cost)
 from obsengine.operators.flatten import filter_not_null, readings
-from obsengine.plans.history import window_features
+from obsengine.plans.history import FEATURE_MEASURES, country_partials, country_windows, features_from_windows
 from obsengine.session import ensure_utc, new_run_dir
 from obsengine.sources.observations import read_observations
 
@@ -23,6 +23,12 @@ def country_feature_table(observations: DataFrame) -> DataFrame:
     return f.dropna(subset=M.feature_stats_names())
 
 
+def window_feature_rows(observations: DataFrame) -> DataFrame:
+    """The six features of every country-window, from 5-minute partials."""
+    partials = country_partials(observations, FEATURE_MEASURES)
+    return features_from_windows(country_windows(partials, FEATURE_MEASURES))
+
+
 def train_country_model(spark: SparkSession, observations: DataFrame, model_path: str,
                         k: int = 2) -> PipelineModel:
     """Fit the country model and save it (overwriting); returns the reloaded model."""
@@ -47,8 +53,7 @@ def window_cluster_scoring_batch(spark: SparkSession, table_dir: str) -> DataFra
     ensure_utc(spark)
     obs = read_observations(spark, table_dir)
     model = train_country_model(spark, obs, new_run_dir(spark, "model") + "/country_kmeans")
-    windows = window_features(filter_not_null(readings(obs), "t", "sys_country"))
-    return kmeans_score(windows, model, ["sys_country", "windowStart", "windowEnd"])
+    return kmeans_score(window_feature_rows(obs), model, ["sys_country", "windowStart", "windowEnd"])
 
 
 def kmeans_k_sweep(spark: SparkSession, table_dir: str, k_min: int = 2, k_max: int = 8) -> DataFrame:
@@ -87,8 +92,7 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 def window_kmeans_training(spark: SparkSession, table_dir: str) -> DataFrame:
     """Train the 2-cluster model on window features and label every window."""
     ensure_utc(spark)
-    windows = window_features(filter_not_null(readings(read_observations(spark, table_dir)), "t", "sys_country"))
-    windows = windows.dropna(subset=M.feature_stats_names())
+    windows = window_feature_rows(read_observations(spark, table_dir)).dropna(subset=M.feature_stats_names())
     path = new_run_dir(spark, "model") + "/window_kmeans"
     out = new_run_dir(spark, "window_clusters")
     windows.write.mode("overwrite").parquet(out + "/features")

@@ -10,21 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsengine.operators import metrics as M
-from obsengine.operators.flatten import filter_not_null, readings
 from obsengine.operators.reports import series_index, top_deviation, window_extremes
-from obsengine.plans.history import (HOPS_SQL, READINGS_SQL, WINDOW_STARTS_SQL, _bound_sql,
-                                     country_baseline, country_window_metrics)
+from obsengine.plans.history import (HOPS_SQL, READINGS_SQL, WINDOW_STARTS_SQL, _bound_sql, _window_metrics,
+                                     baseline_from_partials, country_baseline, country_partials,
+                                     country_windows)
 from obsengine.session import ensure_utc, new_run_dir
 from obsengine.sinks.files import write_enveloped_json
 from obsengine.sources.envelopes import ENVELOPE_SCHEMA
 from obsengine.sources.observations import read_observations
 
 
-def closed_country_metrics(observations: DataFrame) -> DataFrame:
-    """Country window metrics of closed windows, with text bounds."""
-    timed = filter_not_null(readings(observations), "t", "sys_country")
-    windows = M.closed_windows(country_window_metrics(timed), timed)
-    return M.window_metrics_columns(windows)
+def closed_country_metrics(observations: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """Country window metrics of closed windows, with text bounds.
+
+    Windows and the newest event time both come from one aggregation of raw
+    rows into 5-minute partials.
+    """
+    partials = country_partials(observations) if partials is None else partials
+    windows = _window_metrics(country_windows(partials))
+    return M.window_metrics_columns(M.closed_by_watermark(windows, partials))
 
 
 def plot_series_index(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -74,8 +78,9 @@ WHERE h.hot_k = 1
 
 def closed_deltas(observations: DataFrame) -> DataFrame:
     """Closed-window deltas from the country baseline over all history."""
-    return M.baseline_deltas(M.join_baseline(closed_country_metrics(observations),
-                                             country_baseline(observations)))
+    partials = country_partials(observations)
+    return M.baseline_deltas(M.join_baseline(closed_country_metrics(observations, partials),
+                                             baseline_from_partials(partials)))
 
 
 def top_baseline_deviation(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
