@@ -60,26 +60,46 @@ def join_city_population(region_cities: DataFrame, populations: DataFrame,
     return region_cities.join(p, keys, "inner")
 
 
-def dedupe_by_name(matched: DataFrame, name: str = "CityName") -> DataFrame:
-    """One row per city name: largest population, then lowest CityID, then
-    lowest population row id. A `min` over a struct is combined map-side,
-    so the survivor is independent of partitioning and no name is held whole.
+def best_population_per_name(populations: DataFrame, threshold: float = POPULATION_THRESHOLD) -> DataFrame:
+    """Per city name, the population row that wins: the largest value above
+    `threshold`, then the lowest row id. One `min` over a struct per name,
+    combined map-side."""
+    p = population_values(populations).where(F.col("pop_value") > F.lit(threshold))
+    rank = F.struct((-F.col("pop_value")).alias("neg_pop"), F.col("id").alias("pop_id"),
+                    F.col("population").alias("population"))
+    best = p.groupBy(F.col("city").alias("CityName")).agg(F.min(rank).alias("best"))
+    return best.select("CityName", F.col("best.pop_id").alias("pop_id"),
+                       F.col("best.population").alias("population"),
+                       (-F.col("best.neg_pop")).alias("pop_value"))
+
+
+def first_city_per_name(region_cities: DataFrame) -> DataFrame:
+    """Per city name, the region city with the lowest id."""
+    cols = [c for c in region_cities.columns if c not in ("CityName", "CityID")]
+    rank = F.struct(F.col("CityID").alias("CityID"), *[F.col(c).alias(c) for c in cols])
+    first = region_cities.groupBy("CityName").agg(F.min(rank).alias("first"))
+    return first.select("CityName", "first.*")
+
+
+def choose_cities(region_cities: DataFrame, populations: DataFrame,
+                  threshold: float = POPULATION_THRESHOLD) -> DataFrame:
+    """One row per city name among population-matched region cities.
+
+    The survivor is the largest population, then the lowest city id, then
+    the lowest population row id. The population never depends on which
+    city of the name is kept, so each side is reduced to one row per name
+    first and the two are joined one-to-one: no name ever expands into all
+    its city and population pairs, however common it is.
     """
-    others = [c for c in matched.columns if c not in (name, "pop_value", "CityID", "pop_id")]
-    rank = F.struct((-F.col("pop_value")).alias("neg_pop"), F.col("CityID").alias("CityID"),
-                    F.col("pop_id").alias("pop_id"), *[F.col(c).alias(c) for c in others])
-    best = matched.groupBy(name).agg(F.min(rank).alias("best"))
-    return best.select(name, F.col("best.CityID").alias("CityID"), F.col("best.pop_id").alias("pop_id"),
-                       (-F.col("best.neg_pop")).alias("pop_value"),
-                       *[F.col(f"best.{c}").alias(c) for c in others])
+    return first_city_per_name(region_cities).join(best_population_per_name(populations, threshold),
+                                                   "CityName", "inner")
 
 
 def build_catalog(codes: DataFrame, region: DataFrame, cities: DataFrame, populations: DataFrame,
                   threshold: float = POPULATION_THRESHOLD) -> DataFrame:
     """The city catalog: large cities of the allow-listed countries, one per name."""
     rc = join_country_cities(join_region_countries(codes, region), cities)
-    large = population_values(populations).where(F.col("pop_value") > F.lit(threshold))
-    kept = dedupe_by_name(join_city_population(rc, large))
+    kept = choose_cities(rc, populations, threshold)
     return kept.select("CountryName", "CityName", "CountryCode", "lat", "lon", "CityID", "population")
 
 

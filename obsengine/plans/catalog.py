@@ -112,10 +112,7 @@ SELECT * FROM populations WHERE {NUMBER_SQL} > 105500
 
 def city_dedupe(spark: SparkSession, table_dir: str) -> DataFrame:
     """One population-matched region city per name, chosen deterministically."""
-    populations = C.population_values(read_dimension(spark, table_dir, "populations")) \
-        .where(F.col("pop_value") > F.lit(C.POPULATION_THRESHOLD))
-    m = C.join_city_population(_region_cities(spark, table_dir), populations)
-    kept = C.dedupe_by_name(m.select("CityName", "CityID", "CountryCode", "pop_id", "population", "pop_value"))
+    kept = C.choose_cities(_region_cities(spark, table_dir), read_dimension(spark, table_dir, "populations"))
     return kept.select("CityName", "CityID", "CountryCode", "pop_id", "population")
 
 
