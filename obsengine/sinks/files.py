@@ -33,13 +33,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> None:
     """Write a table; with `partition_by`, overwrite only the partitions written.
 
-    Rows are rebalanced on the partition columns first: each partition folder
-    gets few files, and adaptive execution splits a hot partition value over
-    several tasks instead of one.
+    Rows are rebalanced on the partition columns first, into the session's
+    shuffle partition count: each partition folder gets few files, all tasks
+    write, and adaptive execution splits a hot partition value over several
+    tasks instead of one.
     """
     writer_df = df
     if partition_by:
-        writer_df = df.hint("rebalance", *partition_by)
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.hint("rebalance", n, *partition_by)
     writer = writer_df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = (writer.partitionBy(*partition_by)
