@@ -266,3 +266,27 @@ SELECT CAST(rnd AS INTEGER) AS round, country, city_name, city_id,
        '{C.WEATHER_ENDPOINT}' || '?id=' || city_id || '&units=metric' AS url
 FROM c, range(1, 3) t(rnd) WHERE city_id IS NOT NULL
 """
+
+
+def catalog_job(spark: SparkSession, codes_path: str, region_path: str, cities_path: str,
+                populations_path: str, catalog_out: str, roster_out: str) -> DataFrame:
+    """The catalog job over the raw dimension files the poller ships with:
+    the code list and the allow-list as one-line JSON arrays, the city list
+    as multi-line JSON, the population list as CSV with a header. Writes the
+    catalog (sorted by country code) and the roster as enveloped JSON,
+    replacing both folders, and returns the roster read back."""
+    from obsengine.sources.dimensions import scan_csv_header, scan_json_lookup, scan_json_multiline
+    codes = scan_json_lookup(spark, codes_path)
+    region = scan_json_lookup(spark, region_path)
+    cities_schema = "id long, name string, country string, coord struct<lat double, lon double>"
+    cities = scan_json_multiline(spark, cities_path, cities_schema)
+    populations = scan_csv_header(spark, populations_path)
+    written = write_catalog(spark, C.build_catalog(_lower_keys(codes), _lower_keys(region), cities, populations),
+                            catalog_out)
+    write_enveloped_json(C.collect_roster(written), roster_out)
+    return scan_enveloped_json(spark, roster_out, ROSTER_SCHEMA)
+
+
+def _lower_keys(df: DataFrame) -> DataFrame:
+    """Code lists spell their columns `Code`/`Name` or `code`/`name`."""
+    return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
