@@ -81,13 +81,6 @@ def sliding_features(df: DataFrame, key: str = "sys_country", time: str = "ts",
     return df.groupBy(key, window_column(time, size, slide).alias("window")).agg(*feature_stats())
 
 
-def metrics_from_features(features: DataFrame, key: str = "sys_country") -> DataFrame:
-    """Window metrics derived from window features (same window, same rows)."""
-    return features.select(key, "window", F.col("avg").alias("on_avg"), F.col("max").alias("on_max"),
-                           F.col("min").alias("on_min"),
-                           value_range("max", "min").alias("on_diff"))
-
-
 def window_metrics_columns(df: DataFrame, key: str = "sys_country") -> DataFrame:
     """Window metrics in output order, with text bounds."""
     return format_window_bounds(df.select(key, "on_avg", "on_max", "on_min", "on_diff", "window"))
@@ -115,17 +108,6 @@ def baseline_deltas(joined: DataFrame, key: str = "sys_country") -> DataFrame:
     )
 
 
-def closed_windows(windows: DataFrame, readings: DataFrame, time: str = "t",
-                   delay_seconds: int = WATERMARK_SECONDS, window: str = "window") -> DataFrame:
-    """Windows a watermark of `delay_seconds` has closed: end <= max(t) - delay.
-
-    The newest event time is a scalar subquery, planned once and broadcast.
-    """
-    newest = readings.agg(F.max(time).alias("newest"))
-    cutoff = F.timestamp_seconds(newest.scalar() - F.lit(delay_seconds))
-    return windows.where(F.col(f"{window}.end") <= cutoff)
-
-
 # ------------------------------------------------- bucketed (two-level) path
 
 def bucket_partials(df: DataFrame, keys: list[str], time: str = "t", slide_seconds: int = 300,

@@ -133,11 +133,6 @@ FROM readings WHERE sys_country IS NOT NULL GROUP BY sys_country
 
 # ------------------------------------------------------------ window metrics
 
-def country_window_metrics(timed: DataFrame) -> DataFrame:
-    """10-minute windows sliding by 5: metrics per country (window struct kept)."""
-    return M.sliding_stats(timed, "sys_country", "ts", "temp")
-
-
 def country_windows(partials: DataFrame, measures: tuple[str, ...] = ("temp",)) -> DataFrame:
     """10-minute windows sliding by 5 per country, combined from partials."""
     return M.windows_from_partials(partials, ["sys_country"], 600, 300, measures)
@@ -175,12 +170,6 @@ FROM win
 """
 
 
-def window_deltas(timed: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Every window's metrics minus its country's baseline."""
-    windows = M.window_metrics_columns(country_window_metrics(timed))
-    return M.baseline_deltas(M.join_baseline(windows, baseline))
-
-
 def window_deltas_batch(spark: SparkSession, table_dir: str) -> DataFrame:
     """How far each country's 10-minute window is from its own history.
 
@@ -210,12 +199,6 @@ FROM win w JOIN base b ON w.sys_country = b.sys_country
 """
 
 
-def window_features(timed: DataFrame) -> DataFrame:
-    """The six clustering features per country and sliding window, text bounds."""
-    f = M.sliding_features(timed, "sys_country", "ts")
-    return M.format_window_bounds(f.select("sys_country", "window", *M.feature_stats_names()))
-
-
 def features_from_windows(windows: DataFrame) -> DataFrame:
     """The six clustering features of combined windows, with text bounds."""
     f = windows.select("sys_country", "window", M.mean_of("temp").alias("avg"),

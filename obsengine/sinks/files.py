@@ -7,7 +7,6 @@ partitions it writes), so rerunning a job is safe.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from obsengine.functions.json import rows_to_json
 
@@ -60,8 +59,3 @@ def write_csv_by_key(df: DataFrame, path: str, key: str) -> None:
        .partitionBy(key)
        .option("header", False)
        .csv(path))
-
-
-def count_partitions(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per partition value of a written table."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))

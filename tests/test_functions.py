@@ -71,3 +71,12 @@ def test_a_country_missing_from_the_baseline_has_no_delta(spark):
     base = spark.createDataFrame([("A", 1.0, 1.0, 1.0, 0.0)],
                                  "sys_country string, avg double, max float, min float, diff float")
     assert [r.sys_country for r in M.baseline_deltas(M.join_baseline(windows, base)).collect()] == ["A"]
+
+
+def test_filter_keys_and_rename_and_drop(spark):
+    from obsengine.operators.flatten import filter_keys, rename_and_drop
+    df = spark.createDataFrame([("DE", 1), ("NL", 2), ("FR", 3)], "sys_country string, v int")
+    kept = filter_keys(df, "sys_country", ["DE", "FR"])
+    assert sorted(r.sys_country for r in kept.collect()) == ["DE", "FR"]
+    renamed = rename_and_drop(df.withColumn("helper", F.lit(0)), {"sys_country": "CountryCode"}, ["helper"])
+    assert renamed.columns == ["CountryCode", "v"]
