@@ -540,3 +540,39 @@ SELECT sys.country AS sys_country,
        count(*) AS rows
 FROM observations GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- anomalies
+
+def window_anomalies(spark: SparkSession, table_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Windows whose average temperature lies more than `threshold` sample
+    standard deviations from the country's whole-history average.
+
+    The windows come from the 5-minute partials; the spread is a separate
+    algebraic aggregate (`stddev_samp`) per country, which holds one row per
+    country and is joined like the baseline.
+    """
+    ensure_utc(spark)
+    obs = read_observations(spark, table_dir)
+    partials = country_partials(obs)
+    windows = M.window_metrics_columns(_window_metrics(country_windows(partials)))
+    spread = (filter_not_null(readings(obs), "sys_country").groupBy("sys_country")
+              .agg(F.avg("temp").alias("avg"), F.stddev_samp("temp").alias("std")))
+    z = (F.col("on_avg") - F.col("avg")) / F.col("std")
+    return (M.join_baseline(windows, spread)
+            .where((F.col("std") > 0) & (F.abs(z) > threshold))
+            .select("sys_country", "windowStart", "windowEnd", "on_avg", "avg", "std", z.alias("z")))
+
+
+WINDOW_ANOMALIES_SQL = f"""
+WITH {READINGS_SQL},
+base AS (SELECT sys_country, avg(temp) AS a, stddev_samp(temp) AS s FROM readings
+         WHERE sys_country IS NOT NULL GROUP BY 1),
+win AS (
+  SELECT sys_country, {WINDOW_STARTS_SQL} AS ws, avg(temp) AS on_avg
+  FROM readings, {HOPS_SQL} WHERE t IS NOT NULL AND sys_country IS NOT NULL GROUP BY 1, 2)
+SELECT w.sys_country, {_bound_sql('ws')} AS windowStart, {_bound_sql('ws + 600')} AS windowEnd,
+       w.on_avg, b.a AS avg, b.s AS std, (w.on_avg - b.a) / b.s AS z
+FROM win w JOIN base b ON w.sys_country = b.sys_country
+WHERE b.s > 0 AND abs((w.on_avg - b.a) / b.s) > 3
+"""

@@ -117,3 +117,24 @@ SELECT city_id, make_timestamp(s * 1000000) AS gap_start, make_timestamp(e * 100
        e - s AS gap_seconds
 FROM p WHERE s IS NOT NULL AND e - s > 1800
 """
+
+
+def city_freshness(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per city id: its last reading and how long it had been silent when
+    the newest reading of any city arrived, to find cities the poller no
+    longer reaches. The newest time is a scalar subquery."""
+    ensure_utc(spark)
+    r = filter_not_null(readings(read_observations(spark, table_dir)), "city_id", "t")
+    newest = r.agg(F.max("t")).scalar()
+    per_city = r.groupBy("city_id").agg(F.count(F.lit(1)).alias("rows"), F.max("t").alias("last"))
+    return per_city.select("city_id", "rows", F.timestamp_seconds("last").alias("last_time"),
+                           (newest - F.col("last")).alias("silent_seconds"))
+
+
+CITY_FRESHNESS_SQL = f"""
+WITH {READINGS_SQL},
+r AS (SELECT * FROM readings WHERE city_id IS NOT NULL AND t IS NOT NULL)
+SELECT city_id, count(*) AS rows, make_timestamp(max(t) * 1000000) AS last_time,
+       (SELECT max(t) FROM r) - max(t) AS silent_seconds
+FROM r GROUP BY city_id
+"""
