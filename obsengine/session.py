@@ -51,19 +51,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster the setting must name storage that every executor and the
     driver can reach. Only a local-mode session without the setting gets a
-    private temporary folder, which is then recorded in the session.
+    private temporary folder, set as the session's checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    configured = tempfile.mkdtemp(prefix="obsengine-")
-    spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="obsengine-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
