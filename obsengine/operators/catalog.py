@@ -20,6 +20,12 @@ WEATHER_ENDPOINT = "http://api.openweathermap.org/data/2.5/weather"
 POPULATION_THRESHOLD = 105500
 
 
+def sort_by_key(df: DataFrame, *columns: str) -> DataFrame:
+    """A global ascending sort, applied last (a sort before a join or a
+    de-duplication would not survive it)."""
+    return df.orderBy(*columns)
+
+
 def join_region_countries(codes: DataFrame, region: DataFrame) -> DataFrame:
     """Country codes on the allow-list (exact code match): code, name."""
     return codes.join(region.select("code").distinct(), "code", "inner").select("code", "name")

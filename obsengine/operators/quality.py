@@ -30,18 +30,25 @@ def label_observations(observations: DataFrame) -> DataFrame:
         "reason", validation_reason(F.col("cod"), F.col("sys.country"), F.col("dt")))
 
 
-def dedupe_readings(flat: DataFrame, key: str = "general_id", time: str = "general_date") -> DataFrame:
-    """One row per (key, time): among differing copies, the row whose flat
-    columns are smallest in column order, nulls first.
+def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """One row per key: the row smallest in `order_by` (ascending, nulls first).
 
-    `min` over a struct of the row is an ordinary aggregate, so copies are
-    combined map-side; a reading repeated a million times costs one partial
-    row per task.
+    The choice is a `min` over a struct whose leading fields are the order
+    columns, an ordinary aggregate combined map-side: copies of one key are
+    reduced in every task before the shuffle, and the survivor does not
+    depend on partitioning.
     """
-    others = [c for c in FLAT_COLUMNS if c not in (key, time)]
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in [*order_by, *rest]])).alias("row"))
+    return best.select(*keys, *[F.col(f"row.{c}").alias(c) for c in df.columns if c not in keys])
+
+
+def dedupe_readings(flat: DataFrame, key: str = "general_id", time: str = "general_date") -> DataFrame:
+    """One row per (key, time): among differing copies, the row whose flat
+    columns are smallest in column order, nulls first."""
     keep = flat.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-    best = keep.groupBy(key, time).agg(F.min(F.struct(*[F.col(c) for c in FLAT_COLUMNS])).alias("row"))
-    return best.select(key, time, *[F.col(f"row.{c}").alias(c) for c in others])
+    others = [c for c in FLAT_COLUMNS if c not in (key, time)]
+    return dedupe_by_key(keep.select(key, time, *others), [key, time], others)
 
 
 def poll_coverage(r: DataFrame, key: str = "city_id", time: str = "t") -> DataFrame:

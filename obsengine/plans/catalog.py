@@ -58,7 +58,7 @@ SELECT code, name FROM country_codes WHERE code IN (SELECT code FROM region_coun
 
 def region_cities(spark: SparkSession, table_dir: str) -> DataFrame:
     """All cities of the allow-listed countries, sorted by country code."""
-    return _region_cities(spark, table_dir).orderBy("CountryCode", "CityID")
+    return C.sort_by_key(_region_cities(spark, table_dir), "CountryCode", "CityID")
 
 
 REGION_CITIES_SQL = f"""
@@ -137,7 +137,7 @@ def write_catalog(spark: SparkSession, catalog: DataFrame, out: str) -> DataFram
 def catalog_build(spark: SparkSession, table_dir: str) -> DataFrame:
     """Choose the large cities of the allow-listed countries and write the catalog."""
     written = write_catalog(spark, catalog_for(spark, table_dir), new_run_dir(spark, "catalog"))
-    return written.orderBy("CountryCode", "CityName")
+    return C.sort_by_key(written, "CountryCode", "CityName")
 
 
 CATALOG_BUILD_SQL = f"""
