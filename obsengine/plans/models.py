@@ -3,6 +3,7 @@ k and a model trained at window grain."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -56,28 +57,33 @@ def window_cluster_scoring_batch(spark: SparkSession, table_dir: str) -> DataFra
     return kmeans_score(window_feature_rows(obs), model, ["sys_country", "windowStart", "windowEnd"])
 
 
-def kmeans_k_sweep(spark: SparkSession, table_dir: str, k_min: int = 2, k_max: int = 8) -> DataFrame:
+def kmeans_k_sweep(spark: SparkSession, table_dir: str, k_min: int = 2, k_max: int = 8,
+                   parallelism: int = 4) -> DataFrame:
     """Fit the country model for each k from `k_min` to `k_max` (at most the
     number of countries): labels and the training cost per k.
 
     The feature table has one row per country and is persisted across the
-    fits; the loop is over parameters, each fit is a distributed Spark job.
+    fits. The fits are independent, so up to `parallelism` of them run at
+    once from a thread pool, as Spark ML's tuning estimators do; each fit
+    is itself a distributed Spark job.
     """
     ensure_utc(spark)
     features = country_feature_table(read_observations(spark, table_dir)).persist()
     try:
         n = features.count()
-        results = []
-        for k in range(k_min, min(k_max, n) + 1):
+        ks = list(range(k_min, min(k_max, n) + 1))
+        if not ks:
+            return spark.createDataFrame([], "k int, sys_country string, prediction int, cost double")
+
+        def fit(k: int) -> DataFrame:
             model = kmeans_fit(features, k=k)
-            cost = training_cost(model)
             scored = kmeans_score(features, model, ["sys_country"])
-            results.append(scored.select(F.lit(k).cast("int").alias("k"), "sys_country", "prediction",
-                                         F.lit(cost).cast("double").alias("cost")))
-        if not results:
-            return spark.createDataFrame([], "k int, sys_country string, prediction int, cost double")
-        out = reduce(DataFrame.unionByName, results)
-        return _materialize(spark, out)
+            return scored.select(F.lit(k).cast("int").alias("k"), "sys_country", "prediction",
+                                 F.lit(training_cost(model)).cast("double").alias("cost"))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(fit, ks))
+        return _materialize(spark, reduce(DataFrame.unionByName, results))
     finally:
         features.unpersist()
 
