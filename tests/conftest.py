@@ -26,8 +26,12 @@ def tables() -> str:
 
 @pytest.fixture(scope="session")
 def odd_tables() -> str:
-    """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    """A small copy of the tables with nulls, repeated rows and repeated keys,
+    kept beside the scale folders when it is available."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables beside the scale folders")
+    return path
 
 
 @pytest.fixture()
