@@ -105,3 +105,17 @@ def window_kmeans_training(spark: SparkSession, table_dir: str) -> DataFrame:
     features = spark.read.parquet(out + "/features")
     model = model_save_load(kmeans_fit(features, k=2), path)
     return kmeans_score(features, model, ["sys_country", "windowStart"])
+
+
+def cluster_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per country and UTC day, how its scored windows split over the
+    clusters of the country model: windows and share per label, to see
+    weather regimes change. The day total is a window over the few
+    aggregated (country, day, label) rows."""
+    from pyspark.sql import Window
+
+    scored = window_cluster_scoring_batch(spark, table_dir)
+    day = F.to_date(F.to_timestamp("windowStart", "yyyy-MM-dd HH:mm:ss"))
+    counts = scored.groupBy("sys_country", day.alias("day"), "prediction").agg(F.count(F.lit(1)).alias("windows"))
+    total = F.sum("windows").over(Window.partitionBy("sys_country", "day"))
+    return counts.select("sys_country", "day", "prediction", "windows", (F.col("windows") / total).alias("share"))

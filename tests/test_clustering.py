@@ -64,3 +64,12 @@ def test_sweep_labels_are_valid_for_every_k(spark, tables):
         y = np.array([labels[c] for c in keys])
         cost = sum(((x[y == j] - x[y == j].mean(axis=0)) ** 2).sum() for j in range(k))
         assert abs(rows[0].cost - cost) <= 1e-6 * max(1.0, cost)
+
+
+def test_cluster_drift_shares_sum_to_one_per_country_and_day(spark, tables):
+    from pyspark.sql import functions as F
+    drift = models.cluster_drift(spark, tables)
+    sums = drift.groupBy("sys_country", "day").agg(F.sum("share").alias("s"), F.sum("windows").alias("w"))
+    assert sums.where(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+    scored = models.window_cluster_scoring_batch(spark, tables)
+    assert sums.agg(F.sum("w")).first()[0] == scored.count()
