@@ -80,3 +80,26 @@ def test_filter_keys_and_rename_and_drop(spark):
     assert sorted(r.sys_country for r in kept.collect()) == ["DE", "FR"]
     renamed = rename_and_drop(df.withColumn("helper", F.lit(0)), {"sys_country": "CountryCode"}, ["helper"])
     assert renamed.columns == ["CountryCode", "v"]
+
+
+def test_windows_from_partials_equal_spark_sliding_windows(spark):
+    import random
+    rng = random.Random(5)
+    base = 1759276800
+    rows = []
+    for _ in range(400):
+        t = base + rng.choice([0, 299, 300, 301, 599, 600]) + 300 * rng.randint(0, 40)
+        temp = None if rng.random() < 0.1 else float(rng.randint(-50, 350)) / 10
+        rows.append((rng.choice(["A", "B", "C"]), None if rng.random() < 0.05 else t, temp))
+    df = spark.createDataFrame(rows, "k string, t long, temp float")
+    timed = df.where("t is not null").withColumn("ts", F.timestamp_seconds("t"))
+    direct = M.window_metrics_columns(M.sliding_stats(timed, "k", "ts", "temp"), "k")
+    partials = M.bucket_partials(df, ["k"], "t", 300)
+    combined = M.windows_from_partials(partials, ["k"], 600, 300)
+    via = M.window_metrics_columns(combined.select("k", "window", *M.stats_columns("temp", "on_")), "k")
+    a = sorted((tuple(r) for r in direct.collect()), key=lambda r: (r[0], r[5]))
+    b = sorted((tuple(r) for r in via.collect()), key=lambda r: (r[0], r[5]))
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[0] == y[0] and x[5:] == y[5:] and x[2:5] == y[2:5]
+        assert (x[1] is None and y[1] is None) or abs(x[1] - y[1]) <= 1e-9 * max(1.0, abs(x[1]))
