@@ -16,6 +16,10 @@ import pyarrow as pa
 #: Bytes of text handled at once, so temporary arrays stay small.
 BLOCK_BYTES = 2 << 20
 
+#: Byte translation that leaves letters (and all non-ASCII bytes) and turns the rest into spaces.
+ONLY_LETTERS = np.arange(256, dtype=np.uint8)
+ONLY_LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
+
 _rng = np.random.default_rng(20240229)
 _CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
@@ -111,9 +115,9 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> Iterator[
         if b - a >= size:
             yield np.unique(run[a:b - size + 1])
         elif b > a:
-            h = np.uint64(b - a)
-            for w in words[a:b]:
-                h = mix(np.atleast_1d(h * _BASE + w))[0]
-            yield np.atleast_1d(h)
+            h = np.full(1, b - a, np.uint64)
+            for k in range(a, b):
+                h = mix(h * _BASE + words[k:k + 1])
+            yield h
         else:
             yield np.zeros(0, np.uint64)
