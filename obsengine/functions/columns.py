@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that holds a whole number of seconds: optional minus sign, digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Text that holds a plain decimal number such as '120000' or '259816.0',
 # optionally signed and padded with spaces; no exponent, no 'NaN'.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 # Window bounds and other times are rendered as this text, in UTC.
 TIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

@@ -10,13 +10,15 @@ from pyspark.sql import types as T
 def is_json_object(text) -> Column:
     """True when the text is one complete JSON object.
 
-    `json_object_keys` is null for malformed, cut-off or non-object JSON; the
-    end check rejects trailing text after the closing brace.
+    `json_object_keys` tells an object from other JSON but reads only the
+    first value. Inside an array, the text must be that array's only element,
+    and the array must close where it should, so nothing can follow the object.
     """
     c = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(c)
-    return (F.json_object_keys(c).isNotNull()
-            & trimmed.startswith("{") & trimmed.endswith("}"))
+    inside = F.concat(F.lit("[["), c, F.lit("],0]"))
+    closes = F.try_parse_json(inside).isNotNull() & F.coalesce(F.json_array_length(inside) == 2, F.lit(False))
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1, F.lit(False))
+    return F.json_object_keys(c).isNotNull() & closes & alone
 
 
 def parse_json_payload(df: DataFrame, column: str, schema: T.StructType,

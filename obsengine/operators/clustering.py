@@ -12,6 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from obsengine.schemas import FEATURE_COLUMNS
 
@@ -54,9 +55,11 @@ def ordered_centers(model: PipelineModel) -> list[list[float]]:
     return sorted(centers, key=lambda c: c[0])
 
 
-def training_cost(model: PipelineModel) -> float:
-    """Sum of squared distances of the training rows to their centroids."""
-    return float(model.stages[1].summary.trainingCost)
+def clustering_cost(labelled: DataFrame, columns: list[str] | None = None) -> float:
+    """Sum of squared distances of labelled rows to the mean of their cluster."""
+    names = columns or FEATURE_COLUMNS
+    spread = sum(F.var_pop(F.col(c).cast("double")) for c in names) * F.count(F.lit(1))
+    return float(labelled.groupBy(LABEL).agg(spread.alias("cost")).agg(F.sum("cost")).first()[0] or 0.0)
 
 
 def model_save_load(model: PipelineModel, path: str) -> PipelineModel:

@@ -24,7 +24,7 @@ from obsengine.schemas import BASELINE_SCHEMA
 from obsengine.session import ensure_utc, new_run_dir
 from obsengine.sources.dimensions import read_dimension
 from obsengine.sources.envelopes import scan_enveloped_json
-from obsengine.sources.observations import read_observations, scan_observations, stream_observations
+from obsengine.sources.observations import read_observations, scan_observations, stream_observation_table, stream_observations
 from obsengine.streaming import analysis as A
 
 MODES = ("off", "training", "on")
@@ -80,7 +80,7 @@ def analysis_entry_modes(spark: SparkSession, table_dir: str) -> DataFrame:
     allowed = read_dimension(spark, table_dir, "region_countries")
 
     def source():
-        return stream_observations(spark, table_dir.rstrip("/"), "parquet", 1, "observations.parquet")
+        return stream_observation_table(spark, table_dir)
 
     reports = [launch(spark, mode, base, history, source, allowed) for mode in MODES]
     out = reports[0]
@@ -106,8 +106,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     fmt = "json" if source_dir.endswith(".json") else "parquet"
     history = scan_observations(spark, source_dir, fmt)
-    allowed = (spark.read.parquet(args[3]) if len(args) > 3
-               else spark.createDataFrame([], "code string, name string"))
+    allowed = spark.read.parquet(args[3]) if len(args) > 3 else None
     report = launch(spark, mode, base, history,
                     lambda: stream_observations(spark, source_dir, fmt, 1), allowed)
     report.show(truncate=False)

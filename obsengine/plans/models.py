@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsengine.operators import metrics as M
-from obsengine.operators.clustering import (kmeans_fit, kmeans_score, model_save_load, training_cost)
+from obsengine.operators.clustering import clustering_cost, kmeans_fit, kmeans_score, model_save_load
 from obsengine.operators.flatten import filter_not_null, readings
 from obsengine.plans.history import FEATURE_MEASURES, country_partials, country_windows, features_from_windows
+from obsengine.schemas import FEATURE_COLUMNS
 from obsengine.session import ensure_utc, new_run_dir
 from obsengine.sources.observations import read_observations
 
@@ -60,7 +61,7 @@ def window_cluster_scoring_batch(spark: SparkSession, table_dir: str) -> DataFra
 def kmeans_k_sweep(spark: SparkSession, table_dir: str, k_min: int = 2, k_max: int = 8,
                    parallelism: int = 4) -> DataFrame:
     """Fit the country model for each k from `k_min` to `k_max` (at most the
-    number of countries): labels and the training cost per k.
+    number of countries): labels and the cost per k: squared distances to the clusters' means.
 
     The feature table has one row per country and is persisted across the
     fits. The fits are independent, so up to `parallelism` of them run at
@@ -77,9 +78,9 @@ def kmeans_k_sweep(spark: SparkSession, table_dir: str, k_min: int = 2, k_max: i
 
         def fit(k: int) -> DataFrame:
             model = kmeans_fit(features, k=k)
-            scored = kmeans_score(features, model, ["sys_country"])
+            scored = kmeans_score(features, model, ["sys_country", *FEATURE_COLUMNS])
             return scored.select(F.lit(k).cast("int").alias("k"), "sys_country", "prediction",
-                                 F.lit(training_cost(model)).cast("double").alias("cost"))
+                                 F.lit(clustering_cost(scored)).alias("cost"))
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             results = list(pool.map(fit, ks))

@@ -21,7 +21,7 @@ from obsengine.streaming import online as O
 
 
 def _source(spark: SparkSession, table_dir: str) -> DataFrame:
-    return stream_observation_table(spark, table_dir, files_per_trigger=1)
+    return stream_observation_table(spark, table_dir)
 
 
 def online_window_metrics(spark: SparkSession, table_dir: str) -> DataFrame:

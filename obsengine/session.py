@@ -67,6 +67,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/obsengine/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stream_path(table_dir: str, name: str) -> str:
+    """Path of one table for a streaming reader, whether it is a file or a folder of files.
+
+    A streaming source takes a plain path only for a folder; a pattern that
+    matches just this name takes both.
+    """
+    return f"{table_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def table_path(table_dir: str, name: str) -> str:
     """Path of one table, stored as `<table_dir>/<name>.parquet`."""
     return f"{table_dir.rstrip('/')}/{name}.parquet"

@@ -20,12 +20,14 @@ def write_enveloped_json(df: DataFrame, path: str, single_file: bool = False,
     the rows so the part files are in that order.
     """
     out = df
-    if sort_by:
-        out = out.orderBy(*sort_by)
-    enveloped = rows_to_json(out)
     if single_file:
-        enveloped = enveloped.coalesce(1)
-    enveloped.write.mode("overwrite").json(path)
+        # A shuffle of the finished rows; coalesce would pull the work that makes them into one task.
+        out = out.repartition(1)
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+    elif sort_by:
+        out = out.orderBy(*sort_by)
+    rows_to_json(out).write.mode("overwrite").json(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -58,4 +60,5 @@ def write_csv_by_key(df: DataFrame, path: str, key: str) -> None:
        .write.mode("overwrite")
        .partitionBy(key)
        .option("header", False)
+       .option("nullValue", "\\N")
        .csv(path))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obsengine.schemas import OBSERVATION_SCHEMA
-from obsengine.session import table_path
+from obsengine.session import stream_path, table_path
 
 
 def scan_observations(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -42,7 +42,10 @@ def stream_observations(spark: SparkSession, folder: str, fmt: str = "parquet",
 
 
 def stream_observation_table(spark: SparkSession, table_dir: str,
-                             files_per_trigger: int | None = 1) -> DataFrame:
-    """The `observations` table of a table folder, read as a stream."""
-    return stream_observations(spark, table_dir.rstrip("/"), "parquet",
-                               files_per_trigger, "observations.parquet")
+                             files_per_trigger: int | None = None) -> DataFrame:
+    """The `observations` table of a table folder, read as a stream.
+
+    The table arrives as a whole unless `files_per_trigger` deals out its
+    files; rows of later files can then be too late for closed windows.
+    """
+    return stream_observations(spark, stream_path(table_dir, "observations"), "parquet", files_per_trigger)

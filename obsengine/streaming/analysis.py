@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from obsengine.functions.columns import value_range
 from obsengine.operators import metrics as M
 from obsengine.streaming import online as O
-from obsengine.streaming.runner import checkpoint_path
+from obsengine.streaming.runner import NULL_TEXT, checkpoint_path
 
 FEATURE_WINDOWS = "feature_windows"
 
@@ -28,13 +28,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by, "batch_id")
        .option("header", False).option("ignoreLeadingWhiteSpace", False)
-       .option("ignoreTrailingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False).option("nullValue", NULL_TEXT)
        .csv(path))
 
 
-def fan_out(baseline: DataFrame, model: PipelineModel, allowed: DataFrame, out: str):
+def fan_out(baseline: DataFrame, model: PipelineModel, allowed: DataFrame | None, out: str):
     """The per-batch writer of the windowed outputs."""
-    allowed_keys = allowed.select(F.col("code").alias("sys_country")).distinct()
+    allowed_keys = None if allowed is None else allowed.select(F.col("code").alias("sys_country")).distinct()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -43,7 +43,7 @@ def fan_out(baseline: DataFrame, model: PipelineModel, allowed: DataFrame, out:
                                    F.col("min").alias("on_min"), value_range("max", "min").alias("on_diff"),
                                    "windowStart", "windowEnd")
             _write_batch(metrics, f"{out}/{O.WINDOW_METRICS}", batch_id, [])
-            by_country = metrics.join(allowed_keys, "sys_country", "left_semi")
+            by_country = metrics if allowed_keys is None else metrics.join(allowed_keys, "sys_country", "left_semi")
             _write_batch(by_country, f"{out}/{O.COUNTRY_METRICS}", batch_id, ["sys_country"])
             deltas = M.baseline_deltas(M.join_baseline(metrics, baseline))
             _write_batch(deltas, f"{out}/{O.BASELINE_DELTAS}", batch_id, [])
@@ -56,7 +56,7 @@ def fan_out(baseline: DataFrame, model: PipelineModel, allowed: DataFrame, out:
 
 
 def start_online_analysis(spark: SparkSession, source_factory, baseline: DataFrame, model_path: str,
-                          allowed: DataFrame, out: str, root: str, available_now: bool = True):
+                          allowed: DataFrame | None, out: str, root: str, available_now: bool = True):
     """Start both queries; returns them (already finished with `available_now`).
 
     `source_factory()` returns a fresh streaming DataFrame of observations;

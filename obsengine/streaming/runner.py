@@ -15,6 +15,10 @@ def checkpoint_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/checkpoints/{name}"
 
 
+#: What stands for null in CSV sinks, so that empty text stays empty text.
+NULL_TEXT = "\\N"
+
+
 def csv_writer(df: DataFrame, path: str, root: str, name: str, partition_by: list[str] | None = None):
     """Append headerless CSV under a stable query name and checkpoint.
 
@@ -25,6 +29,7 @@ def csv_writer(df: DataFrame, path: str, root: str, name: str, partition_by: lis
               .option("path", path)
               .option("checkpointLocation", checkpoint_path(root, name))
               .option("header", False)
+              .option("nullValue", NULL_TEXT)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if partition_by:
