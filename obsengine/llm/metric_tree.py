@@ -85,9 +85,14 @@ class Tree:
                 continue
             vectors, found = self.vectors[page], self.ids[page]
             if limit < np.inf:
-                near = np.abs(self.distances[page] - to_router) <= limit + SLACK
-                vectors, found = vectors[near], found[near]
-            ids, scores = np.append(ids, found[found != own]), np.append(scores, (vectors @ query)[found != own])
+                near = np.flatnonzero(np.abs(self.distances[page] - to_router) <= limit + SLACK)
+                if 4 * len(near) < len(found):  # else picking rows costs more than it saves
+                    vectors, found = vectors[near], found[near]
+            score = vectors @ query
+            good = np.flatnonzero((found != own) & (score >= (scores[-1] if len(ids) == k else -np.inf)))
+            if not len(good):
+                continue
+            ids, scores = np.append(ids, found[good]), np.append(scores, score[good])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
