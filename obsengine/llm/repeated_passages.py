@@ -1,9 +1,10 @@
 """Removal of passages of 100 bytes or more that stand earlier in the same or another text.
 
 Equal strings of 100 bytes hold equal anchors: the 40-byte part with the
-smallest hash. Only anchors that occur twice can mark a repeated string, and
-few do, so only strings around those are hashed and compared, each with the
-first place where it occurs. Texts that are copies as a whole are settled first.
+smallest hash. Neighbouring strings mostly share their anchor and form a run.
+Texts that are copies as a whole are settled first, then runs that are copies
+as a whole. Single strings are hashed and compared only in the first copies of
+runs whose anchor also stands in a run that differs, as at the edges of a copy.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obsengine.llm.tables import read_table, stored
+from obsengine.llm.tables import read_table, small, stored
 from obsengine.llm.words import mix, text_bytes
 
 LENGTH, ANCHOR = 100, 40
-#: Bits for a place within a text; rows that share a doc_id follow each other above them.
-PLACE_BITS = 36
+# A place holds, from the high bits down, the text's turn among rows that share a
+# doc_id, the byte where a run starts, and the number of strings in the run.
+TURN_BITS, START_BITS, COUNT_BITS = 42, 36, 6
 _CODE = np.random.default_rng(99).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -62,35 +64,51 @@ def _anchors(data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
         yield begin, sums, parts[place], place
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the anchors in each text, once for each place."""
+def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchor, hash and place of every run of strings that share an anchor."""
     for batch in batches:
-        for k in range(0, batch.num_rows, 2000):
-            part = batch.slice(k, 2000)
+        for k in range(0, batch.num_rows, 1000):
+            part = batch.slice(k, 1000)
             data, at = text_bytes(part["text"])
-            found, sizes = [], []
-            for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
-                own = [anchor[np.append(True, place[1:] != place[:-1])] for _, _, anchor, place in _anchors(data[a:b])]
-                own = np.concatenate(own) if own else np.zeros(0, np.uint64)
-                found.append(own)
-                sizes.append(len(own))
-            flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_id"], pa.array(np.diff(at)), pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(flat))],
-                                             ["doc_id", "text_id", "n_bytes", "anchors"])
+            anchors, spans, places, owners = ([np.zeros(0, t)] for t in (np.uint64, np.uint64, np.int64, np.int64))
+            for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
+                turn = part["turn"][i].as_py() << TURN_BITS
+                for begin, sums, anchor, place in _anchors(data[a:b]):
+                    start = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+                    count = np.diff(np.append(start, len(place)))
+                    anchors.append(anchor[start])
+                    spans.append(mix((sums[start + count + LENGTH - 1] - sums[start]) * _DOWN[start] + count.astype(np.uint64)))
+                    places.append((start + begin << COUNT_BITS) + count + turn)
+                    owners.append(np.full(len(start), i))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(anchors).view(np.int64)), pa.array(np.concatenate(spans).view(np.int64)),
+                 part["doc_id"].take(pa.array(np.concatenate(owners))), pa.array(np.concatenate(places))],
+                ["anchor", "span", "doc_id", "place"])
+
+
+def _starts(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and number of strings of runs."""
+    return places >> COUNT_BITS & (1 << START_BITS) - 1, places & (1 << COUNT_BITS) - 1
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every string whose anchor occurs elsewhere."""
+    """Hash and place of every string of the given runs."""
     for batch in batches:
         for row in range(batch.num_rows):
             data, _ = text_bytes(batch["text"].slice(row, 1))
-            wanted = np.sort(batch["repeated"][row].values.to_numpy().view(np.uint64))
-            for begin, sums, anchor, _ in _anchors(data):
-                at = np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)
-                own = np.flatnonzero(wanted[at] == anchor)
+            start, count = _starts(np.sort(batch["places"][row].values.to_numpy()))
+            cuts = np.searchsorted(start, np.arange(0, len(data) + STEP, STEP))
+            for step, (i, j) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+                if i == j:
+                    continue
+                begin, n = step * STEP, count[i:j]
+                part = data[begin:begin + STEP + LENGTH - 1]
+                sums = np.append(np.uint64(0), np.cumsum(_CODE[part] * _UP[:len(part)]))
+                own = np.repeat(start[i:j] - begin - np.cumsum(n) + n, n) + np.arange(n.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_hashes(sums, LENGTH)[own].view(np.int64)), pa.array(np.full(len(own), batch["doc_id"][row].as_py(), object), pa.int64()),
-                     pa.array(own + begin + (batch["turn"][row].as_py() << PLACE_BITS))], ["string", "doc_id", "place"])
+                    [pa.array(mix((sums[own + LENGTH] - sums[own]) * _DOWN[own]).view(np.int64)),
+                     batch["doc_id"].take(pa.array(np.full(len(own), row))),
+                     pa.array((own + begin << COUNT_BITS) + 1 + (batch["turn"][row].as_py() << TURN_BITS))], ["string", "doc_id", "place"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +121,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batch["copied"][i].as_py():
                 gone[0] = 1
             elif starts is not None and len(starts):
-                begins = starts.to_numpy() & ((1 << PLACE_BITS) - 1)
+                begins, count = _starts(starts.to_numpy())
                 np.add.at(gone, begins, 1)
-                np.add.at(gone, begins + LENGTH, -1)
+                np.add.at(gone, begins + count + LENGTH - 1, -1)
             gone = np.cumsum(gone)[:-1] > 0
             left = own[~gone].tobytes()
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -126,26 +144,38 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     as one text after another, ordered by a hash. Null texts are empty.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
-    anchors = stored(docs.mapInArrow(_anchor_rows, "doc_id long, text_id long, n_bytes long, anchors array<long>"), "repeats-anchors")
-    long = anchors.where(F.col("n_bytes") >= LENGTH)
-    # Of equal texts only the first is searched; rows of one doc_id take turns.
-    firsts = long.groupBy("text_id").agg(F.min(F.struct(F.col("doc_id"))).alias("first"), F.first("anchors").alias("anchors"))
-    firsts = stored(firsts.select("text_id", F.col("first.doc_id").alias("doc_id"), "anchors")
-                    .withColumn("turn", F.row_number().over(Window.partitionBy("doc_id").orderBy("text_id")) - 1), "repeats-firsts")
-    each = firsts.select("text_id", F.explode("anchors").alias("anchor"))
-    marked = each.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    repeated = marked.groupBy("text_id").agg(F.collect_set("anchor").alias("repeated"))
-    searched = firsts.drop("anchors").join(repeated, "text_id")
-    texts = docs.select("text_id", "text", F.col("doc_id").alias("own_id")).join(searched, "text_id").where(F.col("own_id").eqNullSafe(F.col("doc_id"))).dropDuplicates(["text_id"])
-    strings = texts.select("text", "doc_id", "turn", "repeated").mapInArrow(_string_rows, "string long, doc_id long, place long")
+    long = docs.where(F.octet_length("text") >= LENGTH)
+    rows = stored(long.groupBy("text_id", "doc_id").agg(F.count("*").alias("n")), "repeats-rows")
+    # Of equal texts only the first is searched; texts of one doc_id take turns.
+    firsts = small(stored(rows.groupBy("text_id").agg(F.min(F.struct("doc_id"))["doc_id"].alias("first_id"))
+                          .withColumn("turn", F.row_number().over(Window.partitionBy("first_id").orderBy("text_id")) - 1), "repeats-firsts"))
+    texts = long.join(firsts, "text_id").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+
     here = F.struct("doc_id", "place")
-    later = strings.withColumn("first", F.min(here).over(Window.partitionBy("string"))).where(here > F.col("first"))
-    places = stored(later.groupBy("doc_id", F.shiftright("place", PLACE_BITS).cast("int").alias("turn")).agg(F.collect_list("place").alias("places")), "repeats-places")
-    found = (firsts.drop("anchors").join(places.withColumnsRenamed({"doc_id": "_id", "turn": "_turn"}), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("turn") == F.col("_turn")), "left")
-             .select("text_id", F.col("doc_id").alias("first_id"), "places"))
+    same_anchor, same_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "span")
+    runs = (texts.select("text", "doc_id", "turn").mapInArrow(_run_rows, "anchor long, span long, doc_id long, place long")
+            .withColumn("differ", F.min("span").over(same_anchor) < F.max("span").over(same_anchor))
+            .withColumn("later", here > F.min(here).over(same_run)).where("later or differ"))
+    runs = stored(runs.select("doc_id", "place", "later"), "repeats-runs")
+
+    def per_text(places: DataFrame, name: str) -> DataFrame:
+        """The places of each text, by text_id."""
+        lists = places.groupBy("doc_id", F.shiftright("place", TURN_BITS).cast("int").alias("turn")).agg(F.collect_list("place").alias("places"))
+        return stored(lists.join(firsts.withColumnRenamed("turn", "own"), F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("turn") == F.col("own")))
+                      .select("text_id", "places"), name)
+
+    open_runs = per_text(runs.where("not later"), "repeats-open")
+    strings = (texts.join(open_runs, "text_id").select("text", "doc_id", "turn", "places")
+               .mapInArrow(_string_rows, "string long, doc_id long, place long")
+               .withColumn("first", F.min(here).over(Window.partitionBy("string"))).where(here > F.col("first")))
+    places = per_text(runs.where("later").select("doc_id", "place").union(strings.select("doc_id", "place")), "repeats-places")
+
     # Of rows that are equal in doc_id and text, one stays.
+    twice = small(rows.where("n > 1").select("text_id").distinct())
     again = F.row_number().over(Window.partitionBy("text_id", "doc_id").orderBy(F.lit(0))) > 1
-    return (docs.withColumn("again", again).join(found, "text_id", "left")
+    marked = (docs.join(twice, "text_id", "left_anti").withColumn("again", F.lit(False))
+              .unionByName(docs.join(twice, "text_id", "left_semi").withColumn("again", again)))
+    return (marked.join(firsts, "text_id", "left").join(places, "text_id", "left")
             .select("doc_id", "text", "places", ((F.octet_length("text") >= LENGTH) & (F.col("again") | ~F.col("doc_id").eqNullSafe(F.col("first_id")))).alias("copied"))
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"))
 
