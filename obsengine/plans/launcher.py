@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from obsengine.plans.history import build_baseline
 from obsengine.plans.models import train_country_model
-from obsengine.schemas import BASELINE_SCHEMA
 from obsengine.session import ensure_utc, new_run_dir
 from obsengine.sources.dimensions import read_dimension
-from obsengine.sources.envelopes import scan_enveloped_json
+from obsengine.sources.envelopes import scan_baseline
 from obsengine.sources.observations import read_observations, scan_observations, stream_observation_table, stream_observations
 from obsengine.streaming import analysis as A
 
@@ -67,7 +66,7 @@ def launch(spark: SparkSession, mode: str, base: str, history: DataFrame, source
         k = len(model.stages[1].clusterCenters())
         return spark.range(1).select(F.lit("training").alias("mode"), F.lit("model").alias("output"),
                                      F.lit(k).cast("long").alias("rows"))
-    baseline = scan_enveloped_json(spark, paths.baseline, BASELINE_SCHEMA)
+    baseline = scan_baseline(spark, paths.baseline)
     A.start_online_analysis(spark, source_factory, baseline, paths.model, allowed, paths.online,
                             paths.base, available_now)
     return A.online_outputs(spark, paths.online).select(F.lit("on").alias("mode"), "output", "rows")

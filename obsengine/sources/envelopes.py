@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsengine.functions.json import is_json_object
+from obsengine.schemas import BASELINE_SCHEMA
 
 ENVELOPE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
@@ -30,6 +31,13 @@ def scan_enveloped_json(spark: SparkSession, path: str, schema: T.StructType) ->
                .select("r.*"))
 
 
+def scan_baseline(spark: SparkSession, path: str) -> DataFrame:
+    """Read a per-country baseline; its range may be named `diff` or `(max - min)`."""
+    older = T.StructField("(max - min)", T.FloatType())
+    rows = scan_enveloped_json(spark, path, T.StructType([*BASELINE_SCHEMA.fields, older]))
+    return rows.withColumn("diff", F.coalesce("diff", F.col(f"`{older.name}`"))).select(*BASELINE_SCHEMA.names)
+
+
 def envelope_payloads(lines: DataFrame, schema: T.StructType,
                       file_col: str = "file_name", line_col: str = "line") -> DataFrame:
     """Parse envelope lines listed with their file name.

@@ -6,7 +6,7 @@ import os
 from obsengine.operators.catalog import collect_roster, explode_roster
 from obsengine.schemas import BASELINE_SCHEMA, ROSTER_SCHEMA
 from obsengine.sinks.files import write_enveloped_json
-from obsengine.sources.envelopes import envelope_payloads, scan_enveloped_json
+from obsengine.sources.envelopes import envelope_payloads, scan_baseline, scan_enveloped_json
 
 
 def test_baseline_round_trip_keeps_types_and_values(spark, scratch):
@@ -19,6 +19,15 @@ def test_baseline_round_trip_keeps_types_and_values(spark, scratch):
     assert len(files) == 1
 
 
+def test_baseline_range_is_read_under_either_name(spark, scratch):
+    os.makedirs(f"{scratch}/named")
+    with open(f"{scratch}/named/part-0.json", "w") as out:
+        for name in ("diff", "(max - min)"):
+            out.write('{"value":"{\\"sys_country\\":\\"DE\\",\\"avg\\":1.0,\\"max\\":3.0,\\"min\\":1.0,\\"%s\\":2.0}"}\n' % name)
+    got = scan_baseline(spark, f"{scratch}/named").collect()
+    assert [tuple(r) for r in got] == [("DE", 1.0, 3.0, 1.0, 2.0)] * 2
+
+
 def test_reader_skips_empty_and_non_json_files_and_reads_every_line(spark, scratch):
     folder = f"{scratch}/roster"
     os.makedirs(folder)
