@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,14 +66,20 @@ def _anchors(data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
 
 
 def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchor, hash and place of every run of strings that share an anchor."""
+    """Anchor, hash and place of every run of strings that share an anchor.
+
+    A run that repeats an earlier one of the same thousand texts is known to be
+    a copy: it has no hash, and a number of its text stands in for its anchor,
+    so that frequent passages do not gather in one task.
+    """
     for batch in batches:
         for k in range(0, batch.num_rows, 1000):
             part = batch.slice(k, 1000)
             data, at = text_bytes(part["text"])
             anchors, spans, places, owners = ([np.zeros(0, t)] for t in (np.uint64, np.uint64, np.int64, np.int64))
-            for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
-                turn = part["turn"][i].as_py() << TURN_BITS
+            earliest = pc.sort_indices(part.select(["doc_id", "turn"]), [("doc_id", "ascending"), ("turn", "ascending")], null_placement="at_start")
+            for i in earliest.to_pylist():
+                a, b, turn = at[i], at[i + 1], part["turn"][i].as_py() << TURN_BITS
                 for begin, sums, anchor, place in _anchors(data[a:b]):
                     start = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
                     count = np.diff(np.append(start, len(place)))
@@ -80,9 +87,14 @@ def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     spans.append(mix((sums[start + count + LENGTH - 1] - sums[start]) * _DOWN[start] + count.astype(np.uint64)))
                     places.append((start + begin << COUNT_BITS) + count + turn)
                     owners.append(np.full(len(start), i))
+            anchors, spans, places = np.concatenate(anchors), np.concatenate(spans), np.concatenate(places)
+            doc_ids = part["doc_id"].take(pa.array(np.concatenate(owners)))
+            copy = np.ones(len(spans), bool)
+            copy[np.unique(mix(anchors) + spans, return_index=True)[1]] = False
+            texts = doc_ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
+            anchors[copy] = mix(texts[copy] + (places[copy] >> 20).view(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(anchors).view(np.int64)), pa.array(np.concatenate(spans).view(np.int64)),
-                 part["doc_id"].take(pa.array(np.concatenate(owners))), pa.array(np.concatenate(places))],
+                [pa.array(anchors.view(np.int64)), pa.array(spans.view(np.int64), mask=copy), doc_ids, pa.array(places)],
                 ["anchor", "span", "doc_id", "place"])
 
 
@@ -155,7 +167,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     same_anchor, same_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "span")
     runs = (texts.select("text", "doc_id", "turn").mapInArrow(_run_rows, "anchor long, span long, doc_id long, place long")
             .withColumn("differ", F.min("span").over(same_anchor) < F.max("span").over(same_anchor))
-            .withColumn("later", here > F.min(here).over(same_run)).where("later or differ"))
+            .withColumn("later", F.col("span").isNull() | (here > F.min(here).over(same_run))).where("later or differ"))
     runs = stored(runs.select("doc_id", "place", "later"), "repeats-runs")
 
     def per_text(places: DataFrame, name: str) -> DataFrame:
