@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once, so temporary arrays stay small.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 #: Byte translation that leaves letters (and all non-ASCII bytes) and turns the rest into spaces.
 ONLY_LETTERS = np.arange(256, dtype=np.uint8)
