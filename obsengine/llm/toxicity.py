@@ -1,7 +1,8 @@
 """Toxicity scores by a bidirectional gated recurrent network with attention pooling.
 
 Every word is read as a word vector plus the mean of its character-trigram
-vectors. The network reads windows of 32 words that overlap by 8; attention
+vectors; longer runs of letters, as in scripts without spaces, are read in
+pieces. The network reads windows of 32 words that overlap by 8; attention
 pools the states of a window into its score, and a text scores as its most
 toxic window. Training runs in numpy on a bounded sample of labelled texts;
 scoring reads every window of every text inside Spark tasks.
@@ -26,6 +27,8 @@ TRAINING_TEXTS = 1000
 VOCABULARY = 20_000
 TRIGRAMS, WIDTH, STATE = 4096, 8, 8
 THRESHOLD = 0.7
+#: Most bytes of a word that is read whole, and about how many bytes the pieces of longer ones have.
+LONGEST, PIECE = 40, 36
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -42,15 +45,27 @@ def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(at < first[text + 1][:, None], at, first[-1]), text
 
 
+def _in_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with spaces put into words of over `LONGEST` bytes, between characters."""
+    starts, ends, _ = word_bounds(data, offsets)
+    n = np.where(ends - starts > LONGEST, (ends - starts - 1) // PIECE, 0)
+    if not n.any():
+        return data, offsets
+    cuts = np.repeat(starts - PIECE * (np.cumsum(n) - n), n) + PIECE * np.arange(1, n.sum() + 1)
+    for _ in range(3):  # a character has at most three bytes after its first
+        cuts -= data[cuts] >> 6 == 2
+    return np.insert(data, cuts, 32), offsets + np.searchsorted(cuts, offsets)
+
+
 class Words:
     """Distinct words of some texts: their hashes and trigrams, and where each stands."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        data = ONLY_LETTERS[data]
+        data, offsets = _in_pieces(ONLY_LETTERS[data], offsets)
         hashes, self.first = word_hashes(data, offsets, lower=True)
         starts, ends, _ = word_bounds(data, offsets)
         self.hashes, one, self.index = np.unique(hashes, return_index=True, return_inverse=True)
-        starts, lengths = starts[one], np.minimum(ends[one] - starts[one], 40)
+        starts, lengths = starts[one], ends[one] - starts[one]
         low = np.append(np.where((data >= 65) & (data <= 90), data + 32, data), [32, 32]).astype(np.int64)
         self.owner = np.repeat(np.arange(len(one)), lengths)
         at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(len(self.owner))

@@ -29,3 +29,15 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert right >= 190
     assert all(r.toxicity == 0 for r in got if 1000 <= r.doc_id < 1003)
     assert with_toxicity(labelled.limit(0), labelled.limit(0)).count() == 0
+
+
+def test_insults_deep_in_texts_without_spaces_are_found(spark):
+    # Made-up strings of characters; the insult has no meaning.
+    rng = random.Random(4)
+    rows = []
+    for i in range(700):
+        text = "".join(rng.choice("山川石雲道緑七紙光音水木、。") for _ in range(rng.randrange(60, 300)))
+        at = rng.randrange(30, len(text))
+        rows.append((i, text[:at] + "鬱龘齉爨" * (i % 2) + text[at:], i % 2, ""))
+    got = with_toxicity(spark.createDataFrame(rows[500:], SCHEMA), spark.createDataFrame(rows[:500], SCHEMA)).collect()
+    assert sum((r.toxicity >= 0.7) == bool(r.toxic) for r in got) >= 180
