@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsengine.llm.tables import read_table
+from obsengine.llm.tables import last_of_first, read_table
 
 #: Most pages that the trees learn from.
 TRAINING_PAGES = 400
@@ -189,7 +189,9 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     main text, give an empty text.
     """
     pages = pages.select("page_id", "url", "html")
-    sample = pages.where("html is not null").orderBy(F.xxhash64("html")).limit(TRAINING_PAGES).select("html").toArrow()["html"].to_pylist()
+    known, order = pages.where("html is not null").select("html"), F.xxhash64("html")
+    last = last_of_first(known.select(order.alias("key")), TRAINING_PAGES)
+    sample = known.where(order <= F.lit(last).cast("long")).distinct().orderBy(order).toArrow()["html"].to_pylist()
     trees = learn(sample)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

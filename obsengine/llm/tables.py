@@ -33,6 +33,11 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
+def last_of_first(keys: DataFrame, n: int) -> int | None:
+    """The largest of the `n` smallest distinct values of the column `key`."""
+    return keys.select("key").distinct().orderBy("key").limit(n).agg(F.max("key")).first()[0]
+
+
 def connected(links: DataFrame, name: str = "components") -> DataFrame:
     """Components of an undirected graph given as rows (a, b) of long ids.
 

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsengine.llm.tables import read_table
+from obsengine.llm.tables import last_of_first, read_table, stored
 from obsengine.llm.words import ONLY_LETTERS, blocks, text_bytes, word_bounds, word_hashes
 
 WINDOW, STRIDE = 32, 24
-#: Most labelled texts of each class that training reads.
+#: Most different labelled texts of each class that training reads.
 TRAINING_TEXTS = 1000
 #: Most words with a vector of their own; others are known by their trigrams only.
 VOCABULARY = 20_000
@@ -259,12 +259,16 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).cast("int").alias("toxic"))
     order = F.xxhash64("text")
-    sample = rows.where("toxic = 1").orderBy(order).limit(TRAINING_TEXTS).union(rows.where("toxic = 0").orderBy(order).limit(TRAINING_TEXTS)).toArrow()
+    keys = stored(rows.select("toxic", order.alias("key")), "toxicity-keys")
+    # Copies of a text count once, so none crowds out the others of its class.
+    bad, good = (F.lit(last_of_first(keys.where(F.col("toxic") == c), TRAINING_TEXTS)).cast("long") for c in (1, 0))
+    sample = (rows.where(order <= F.greatest(bad, good)).where(order <= F.when(F.col("toxic") == 1, bad).otherwise(good))
+              .distinct().orderBy(F.desc("toxic"), order).toArrow())
     toxic = sample["toxic"].to_numpy().astype(np.int64)
     net, (slope, shift) = train(sample["text"], toxic) if len(toxic) else (Network(np.zeros(0, np.uint64), np.zeros(0, np.float32)), (1.0, 0.0))
     if 0 < toxic.sum() < len(toxic):
         # The sample holds more toxic texts than the labelled rows do.
-        share = rows.agg(F.avg("toxic")).first()[0]
+        share = keys.agg(F.avg("toxic")).first()[0]
         shift += float(np.log(share / (1 - share)) - np.log(toxic.mean() / (1 - toxic.mean())))
     calibration = slope, shift
 

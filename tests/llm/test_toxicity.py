@@ -2,7 +2,9 @@
 
 import random
 
-from obsengine.llm.toxicity import with_toxicity
+from pyspark.sql import functions as F
+
+from obsengine.llm.toxicity import TRAINING_TEXTS, with_toxicity
 
 SCHEMA = "doc_id long, text string, toxic int, toxicity string"
 
@@ -41,3 +43,16 @@ def test_insults_deep_in_texts_without_spaces_are_found(spark):
         rows.append((i, text[:at] + "鬱龘齉爨" * (i % 2) + text[at:], i % 2, ""))
     got = with_toxicity(spark.createDataFrame(rows[500:], SCHEMA), spark.createDataFrame(rows[:500], SCHEMA)).collect()
     assert sum((r.toxicity >= 0.7) == bool(r.toxic) for r in got) >= 180
+
+
+def test_copies_of_a_text_do_not_crowd_out_others(spark):
+    # Made-up texts; the copied ones come first in the order in which texts are sampled.
+    labelled = spark.createDataFrame(made_up(300, 60, 5), SCHEMA)
+    least = {r.toxic: r.least for r in labelled.groupBy("toxic").agg(F.min(F.xxhash64("text")).alias("least")).collect()}
+    tried = spark.range(200_000).select(F.format_string("cloud %d", "id").alias("text"))
+    early = tried.orderBy(F.xxhash64("text")).limit(2).withColumn("key", F.xxhash64("text")).collect()
+    assert all(r.key < min(least.values()) for r in early)
+    copies = [(k, early[k % 2].text, k % 2, "") for k in range(2 * TRAINING_TEXTS)]
+    fresh = made_up(200, 300, 6)
+    got = with_toxicity(spark.createDataFrame(fresh, SCHEMA), labelled.union(spark.createDataFrame(copies, SCHEMA))).collect()
+    assert sum((r.toxicity >= 0.7) == bool(r.toxic) for r in got) >= 180
