@@ -1,9 +1,11 @@
 """Log probabilities of texts by partial matching over bytes, beside a word model.
 
-The byte model counts which byte follows each context of up to three bytes.
+The byte model counts which byte follows each context of up to five bytes.
 A context gives the bytes it has seen their share, and an escape to the next
 shorter context, which is asked only for bytes not seen (symbol exclusion).
-All that is worked out once into one table, so scoring is one look-up a byte.
+Tasks ask for the distinct runs of six bytes in a batch of texts. All that
+decides about a run is counted where the three bytes before its last are
+dealt to, so the counts stay spread out however many there are.
 
 The word model needs the corpus-wide count of every word of every text. Tasks
 ask for the counts of the distinct words of a batch at once and get them back
@@ -24,99 +26,82 @@ from obsengine.llm.words import blocks, text_bytes, word_hashes
 
 #: A byte that UTF-8 never uses stands before and after every text.
 EDGE = 0xFF
-#: Most contexts of three bytes with a row of their own, by count; others use their last two bytes.
-CONTEXTS = 60_000
+#: Bytes of the longest contexts.
+ORDER = 5
+#: Parts that the runs of a batch are dealt out in.
+PARTS = 1024
 TRAINING = "not coalesce(crc32(cast(cast(doc_id as string) as binary)) % 7 = 2, false)"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-def _edged(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case bytes with three edges before each text and after the last, and where each text's symbols begin."""
+def _runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Every byte and the end of each text, as a number made of it and the five bytes before it."""
     n = len(offsets) - 1
-    out = np.full(len(data) + 3 * n + 3, EDGE, np.uint8)
-    out[np.arange(len(data)) + np.repeat(3 * np.arange(1, n + 1), np.diff(offsets))] = _LOWER[data]
-    return out, offsets + 3 * np.arange(1, n + 2)
+    s = np.full(len(data) + ORDER * (n + 1), EDGE, np.uint8)
+    s[np.arange(len(data)) + np.repeat(ORDER * np.arange(1, n + 1), np.diff(offsets))] = _LOWER[data]
+    run = np.zeros(len(s) - ORDER, np.int64)
+    for k in range(ORDER + 1):
+        run <<= 8
+        run |= s[k:len(s) - ORDER + k]
+    # Of the edges between texts only the first is a symbol.
+    return run[np.arange(len(data) + n) + np.repeat((ORDER - 1) * np.arange(n), np.diff(offsets) + 1)]
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of every four bytes in a row, as (run, n); the last byte belongs to a text or ends it."""
-    runs, times = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+def _add_up(runs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs in order and how often each was seen."""
+    runs, at = np.unique(runs, return_inverse=True)
+    return runs, np.bincount(at, times, len(runs)).astype(np.int64)
+
+
+def probabilities(runs: np.ndarray, times: np.ndarray, p: np.ndarray, orders: range) -> np.ndarray:
+    """Probability of each run's last byte after its others, by contexts of the given lengths.
+
+    `p` is what shorter contexts say. `runs` are distinct and hold all that
+    were seen after their contexts.
+    """
+    for order in orders:
+        ends, one, at = np.unique(runs & ((1 << 8 * (order + 1)) - 1), return_index=True, return_inverse=True)
+        n, below = np.bincount(at, times, len(ends)), p[one]
+        _, context = np.unique(ends >> 8, return_inverse=True)
+        seen = n > 0
+        total, kinds = np.bincount(context, n), np.bincount(context, seen)
+        left = np.maximum(1 - np.bincount(context, below * seen), 1e-12)
+        # A context that has seen every byte has nothing to escape to.
+        escape = np.where(kinds < 256, kinds, 0)
+        known = (n + np.where(seen, 0, (escape / left)[context] * below)) / np.maximum(total + escape, 1)[context]
+        p = np.where(total[context] > 0, known, below)[at]
+    return p
+
+
+def _short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the last three bytes of runs; there are at most 2**24 of these."""
     for batch in batches:
-        data, offsets = text_bytes(batch["text"])
-        for i, j in blocks(offsets):
-            s, at = _edged(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
-            run = (s[:-3].astype(np.uint32) << 24) | (s[1:-2].astype(np.uint32) << 16) | (s[2:-1].astype(np.uint32) << 8) | s[3:]
-            use = np.ones(len(s), bool)
-            for k in (1, 2):  # of the edges between texts only the first is a symbol
-                use[at[1:-1] - 3 + k] = False
-            found, n = np.unique(run[use[3:]][:int(use[3:at[-1] - 2].sum())], return_counts=True)
-            runs, places = np.unique(np.concatenate([runs, found]), return_inverse=True)
-            times = np.bincount(places, np.concatenate([times, n]), len(runs)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(runs.astype(np.int64)), pa.array(times)], ["run", "n"])
-
-
-class ByteModel:
-    """log10 probability of a byte after three others."""
-
-    def __init__(self, runs: np.ndarray, times: np.ndarray):
-        symbols = np.unique(np.append(runs & 0xFF, EDGE))
-        # One column for each byte that texts use, and one for all others.
-        self.column = np.full(256, len(symbols), np.uint8 if len(symbols) < 256 else np.uint16)
-        self.column[symbols] = np.arange(len(symbols))
-        width, rest = len(symbols) + 1, max(1, 256 - len(symbols))
-        share = np.append(np.full(len(symbols), 1 / 256), rest / 256)[None]
-        symbol, above, tables, row_of = self.column[runs & 0xFF], np.zeros(1, np.int64), [share], None
-        self.maps = []
-        for order in range(4):
-            contexts, at = np.unique((runs >> 8) & ((1 << 8 * order) - 1), return_inverse=True)
-            counts = np.zeros((len(contexts), width), np.float32)
-            np.add.at(counts, (at, symbol), times)
-            if order == 3:
-                keep = np.sort(np.argsort(-counts.sum(1), kind="stable")[:CONTEXTS])
-                contexts, counts = contexts[keep], counts[keep]
-            shorter = contexts & ((1 << 8 * max(0, order - 1)) - 1)
-            below = tables[-1][np.searchsorted(self.maps[-1], shorter) if self.maps else np.zeros(len(contexts), np.int64)]
-            seen, total = counts > 0, counts.sum(1, keepdims=True)
-            kinds = seen.sum(1, keepdims=True)
-            unseen = np.where(seen, 0, below)
-            left = unseen.sum(1, keepdims=True)
-            escape = np.where(left > 0, kinds, 0)
-            tables.append(((counts + escape * unseen / np.where(left > 0, left, 1)) / np.maximum(total + escape, 1)).astype(np.float32))
-            self.maps.append(contexts)
-        # Rows for contexts of three, two, one and no bytes, one after the other.
-        starts = np.cumsum([0] + [len(t) for t in tables[:0:-1]])
-        with np.errstate(divide="ignore"):
-            self.table = np.log10(np.concatenate(tables[:0:-1])).astype(np.float32)
-        self.table[:, -1] -= np.float32(np.log10(rest))
-        self.starts = starts
-
-    def rows(self, context: np.ndarray) -> np.ndarray:
-        """Table row of the longest known end of each context."""
-        row = np.full(len(context), self.starts[3], np.int64)
-        for order in (1, 2, 3):
-            known, end = self.maps[order], context & ((1 << 8 * order) - 1)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, end), len(known) - 1)
-                row = np.where(known[at] == end, self.starts[3 - order] + at, row)
-        return row
-
-    def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        s, at = _edged(data, offsets)
-        context = (s[:-3].astype(np.int64) << 16) | (s[1:-2].astype(np.int64) << 8) | s[2:-1]
-        if not hasattr(self, "every"):
-            self.every = np.full(1 << 24, -1, np.int32)
-        row = self.every[context]
-        new = np.unique(context[row < 0])
-        if len(new):
-            self.every[new] = self.rows(new)
-            row = self.every[context]
-        each = np.append(np.zeros(3), np.cumsum(self.table[row, self.column[s[3:]]], dtype=np.float64))
-        return each[at[1:] - 3] - each[at[:-1] - 1]
-
-
-BATCHES = "batch long, doc_id array<long>, held_out array<boolean>, score array<double>, first array<int>, words binary, hashes array<long>, counts array<int>"
+        for runs, times in zip(batch["runs"], batch["times"]):
+            runs, times = (np.frombuffer(b"".join(x.as_py()), kind) for x, kind in ((runs, np.int64), (times, np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _add_up(runs & 0xFFFFFF, times)], ["run", "n"])
+
+
+def _byte_scores(data: np.ndarray, offsets: np.ndarray, runs: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """log10 probability of each text, its end included, from those of its distinct runs."""
+    order = np.argsort(runs)
+    runs, logs = runs[order], logs[order]
+    place = lambda run: (run * 0x9E3779B97F4A7C1 >> 20) & 0x3FFFFF
+    # Most runs are found at a place of their own, the others by a search.
+    table = np.zeros(1 << 22, np.int32)
+    table[place(runs)] = np.arange(len(runs))
+    scores = []
+    for i, j in blocks(offsets):
+        at = offsets[i:j + 1] - offsets[i]
+        run = _runs(data[offsets[i]:offsets[j]], at)
+        row = table[place(run)]
+        other = np.flatnonzero(runs[row] != run)
+        row[other] = np.searchsorted(runs, run[other])
+        scores.append(np.diff(np.append(0, np.cumsum(logs[row], dtype=np.float64))[at + np.arange(len(at))]))
+    return np.concatenate(scores)
+
+
+BATCHES = "batch long, doc_id array<long>, held_out array<boolean>, text binary, offsets array<long>, runs array<binary>, times array<binary>, hashes array<long>, counts array<int>"
 
 
 def scored(docs: DataFrame, training: str) -> DataFrame:
@@ -128,39 +113,57 @@ def scored(docs: DataFrame, training: str) -> DataFrame:
     all words are unknown.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (~F.expr(training)).alias("held_out"))
-    runs = docs.where("not held_out").select("text").mapInArrow(_count_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
-    order = np.argsort(runs["run"].to_numpy())
-    parts = runs["run"].to_numpy()[order], runs["n"].to_numpy()[order]
-    model: list[ByteModel] = []
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not model:
-            model.append(ByteModel(*parts))
         number = 0
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             held, ids = batch["held_out"].to_numpy(zero_copy_only=False), batch["doc_id"]
-            for i, j in blocks(offsets, 32 << 20):
-                hashes, first, scores = [], [0], []
+            for i, j in blocks(offsets, 16 << 20):
+                hashes, sizes, found = [], [], []
                 for a, b in blocks(offsets[i:j + 1]):
                     part = data[offsets[i + a]:offsets[i + b]], offsets[i + a:i + b + 1] - offsets[i + a]
                     words, at = word_hashes(*part, lower=True)
                     hashes.append(words)
-                    first.extend((at[1:] + first[-1]).tolist())
-                    scores.append(model[0].scores(*part))
+                    sizes.append(np.diff(at))
+                    # The lowest bit tells whether a run is held out.
+                    found.append(np.unique(_runs(*part) * 2 + np.repeat(held[i + a:i + b], np.diff(part[1]) + 1), return_counts=True))
                 distinct, index = np.unique(np.concatenate(hashes), return_inverse=True)
-                learn = np.repeat(~held[i:j], np.diff(first))
+                learn = np.repeat(~held[i:j], np.concatenate(sizes))
                 counts = np.bincount(index[learn], minlength=len(distinct))
+                runs, times = (np.concatenate(x) for x in zip(*found))
+                runs, times = _add_up(runs >> 1, times * (1 - (runs & 1)))
+                part = ((runs >> 8 & 0xFFFFFF) * 2654435761 >> 16) % PARTS
+                order, cuts = np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=PARTS))[:-1]
                 yield pa.RecordBatch.from_pylist([{
                     "batch": (int(batch["task"][0].as_py()) << 32) + number, "doc_id": ids.slice(i, j - i).to_pylist(),
-                    "held_out": held[i:j].tolist(), "score": np.concatenate(scores), "first": np.array(first, np.int32),
-                    "words": index.astype(np.int32).tobytes(), "hashes": distinct.view(np.int64), "counts": counts.astype(np.int32)}], schema)
+                    "held_out": held[i:j].tolist(), "text": data[offsets[i]:offsets[j]].tobytes(), "offsets": offsets[i:j + 1] - offsets[i],
+                    "runs": [x.tobytes() for x in np.split(runs[order], cuts)], "times": [x.tobytes() for x in np.split(times[order].astype(np.int32), cuts)],
+                    "hashes": distinct.view(np.int64), "counts": counts.astype(np.int32)}], schema)
                 number += 1
 
-    schema = pa.schema([("batch", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("score", pa.list_(pa.float64())),
-                        ("first", pa.list_(pa.int32())), ("words", pa.binary()), ("hashes", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
+    schema = pa.schema([("batch", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("text", pa.binary()),
+                        ("offsets", pa.list_(pa.int64())), ("runs", pa.list_(pa.binary())), ("times", pa.list_(pa.binary())),
+                        ("hashes", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
     batches = stored(docs.withColumn("task", F.spark_partition_id()).mapInArrow(read, BATCHES), "words-of-batches")
 
+    short = batches.select("runs", "times").mapInArrow(_short_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).orderBy("run").toArrow()
+    ends_of_runs = short["run"].to_numpy()
+    by_short = probabilities(ends_of_runs, short["n"].to_numpy(), np.full(len(ends_of_runs), 1 / 256), range(3))
+
+    def rate(part: pa.Table) -> pa.Table:
+        asked = [np.frombuffer(x.as_py(), np.int64) for x in part["runs"]]
+        runs, at = np.unique(np.concatenate(asked), return_inverse=True)
+        times = np.bincount(at, np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in part["times"]]), len(runs))
+        p = probabilities(runs, times, by_short[np.searchsorted(ends_of_runs, runs & 0xFFFFFF)], range(3, ORDER + 1))
+        logs = np.split(np.log10(p).astype(np.float32)[at], np.cumsum([len(x) for x in asked])[:-1])
+        return pa.table({"batch": part["batch"], "part": part["part"], "logs": pa.array([x.tobytes() for x in logs], pa.binary())})
+
+    parts = (batches.select("batch", F.posexplode(F.arrays_zip("runs", "times")).alias("part", "of")).select("batch", "part", "of.runs", "of.times")
+             .where("length(runs) > 0"))
+    rated = (parts.groupBy("part").applyInArrow(rate, "batch long, part int, logs binary")
+             .groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("part", "logs")))["logs"].alias("logs")))
+
     word = Window.partitionBy("hash")
     asked = (batches.select("batch", F.posexplode(F.arrays_zip(F.col("hashes").alias("hash"), F.col("counts").alias("n"))).alias("at", "word"))
              .select("batch", "at", "word.hash", "word.n"))
@@ -173,20 +176,26 @@ def scored(docs: DataFrame, training: str) -> DataFrame:
         cost = np.log10(total + kinds + 1)
         for batch in rows:
             for r in range(batch.num_rows):
-                first, words = batch["first"][r].values.to_numpy(), np.frombuffer(batch["words"][r].as_py(), np.int32)
-                count, places = np.zeros(words.max(initial=-1) + 1), batch["known"][r].values
+                data, offsets = np.frombuffer(batch["text"][r].as_py(), np.uint8), batch["offsets"][r].values.to_numpy()
+                hashes, places = batch["hashes"][r].values.to_numpy().view(np.uint64), batch["known"][r].values
+                count, sums = np.zeros(len(hashes)), []
                 if places is not None:
                     count[places.field("at").to_numpy()] = places.field("count").to_numpy()
-                known = np.append(0, np.cumsum(count[words] > 0))[first]
-                logs = np.append(0, np.cumsum(np.log10(count + 1)[words]))[first]
-                n = np.diff(first).astype(np.int64) + 1
+                for a, b in blocks(offsets):
+                    words, first = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], lower=True)
+                    own = count[np.searchsorted(hashes, words)]
+                    sums.append([np.diff(first), *(np.diff(np.append(0, np.cumsum(x))[first]) for x in (own > 0, np.log10(own + 1)))])
+                n, known, logs = (np.concatenate(x) for x in zip(*sums))
+                n = n.astype(np.int64) + 1
+                runs, rates = (np.frombuffer(b"".join(batch[c][r].as_py()), kind) for c, kind in (("runs", np.int64), ("logs", np.float32)))
+                score = _byte_scores(data, offsets, runs, rates)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][r].values, batch["held_out"][r].values, pa.array(n), pa.array(np.diff(known).astype(np.int64) + (ends > 0)),
-                     pa.array(np.full(len(n), total, np.int64)), pa.array(np.diff(logs) + np.log10(ends + 1) - n * cost), batch["score"][r].values],
+                    [batch["doc_id"][r].values, batch["held_out"][r].values, pa.array(n), pa.array(known.astype(np.int64) + (ends > 0)),
+                     pa.array(np.full(len(n), total, np.int64)), pa.array(logs + np.log10(ends + 1) - n * cost), pa.array(score)],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     known = found.where("count > 0").groupBy("batch").agg(F.collect_list(F.struct("at", "count")).alias("known"))
-    return batches.drop("hashes", "counts").join(known, "batch", "left").mapInArrow(
+    return batches.drop("counts", "times").join(rated, "batch").join(known, "batch", "left").mapInArrow(
         finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -10,22 +10,31 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from obsengine.llm.language_model import TRAINING, ByteModel, _count_runs, scored
+from obsengine.llm.language_model import TRAINING, _add_up, _byte_scores, _runs, probabilities, scored
 from obsengine.llm.words import text_bytes
 
 
 def test_byte_probabilities_add_up_to_one():
-    texts = pa.array(["abab", "abc", "", "bca b"])
-    counts = next(_count_runs(iter([pa.RecordBatch.from_arrays([texts], ["text"])])))
-    runs, n = counts["run"].to_numpy(), counts["n"].to_numpy()
-    assert n.sum() == sum(len(t) + 1 for t in texts.to_pylist())
-    model = ByteModel(runs, n)
-    for context in (b"\xff\xff\xff", b"\xffab", b"abz", b"zzz", b"zab"):
-        row = model.rows(np.array([int.from_bytes(context, "big")]))
-        assert (10.0 ** model.table[row, model.column[np.arange(256)]]).sum() == pytest.approx(1, abs=1e-5)
+    texts = pa.array(["abab", "abc", "", "bca b", "cabab"])
+    seen = _runs(*text_bytes(texts))
+    assert len(seen) == sum(len(t) + 1 for t in texts.to_pylist())
+    contexts = np.unique(np.append(seen >> 8, [int.from_bytes(c, "big") for c in (b"zzabz", b"zzzzz", b"zzzab", b"zabab")]))
+    runs, times = _add_up(np.append(seen, (contexts[:, None] * 256 + np.arange(256)).ravel()), np.append(np.ones(len(seen)), np.zeros(256 * len(contexts))))
+    p = probabilities(runs, times, np.full(len(runs), 1 / 256), range(6))
+    assert (p > 0).all()
+    assert np.bincount(np.searchsorted(contexts, runs >> 8), p) == pytest.approx(np.ones(len(contexts)), abs=1e-5)
     # A text's score is the sum over its bytes and its end.
-    one = model.scores(*text_bytes(pa.array(["ab", "", "ba"])))
-    assert one[0] == pytest.approx(model.scores(*text_bytes(pa.array(["ab"])))[0]) and (one < 0).all()
+    one = _byte_scores(*text_bytes(texts), runs, np.log10(p))
+    each = dict(zip(runs.tolist(), np.log10(p)))
+    assert one == pytest.approx([sum(each[r] for r in _runs(*text_bytes(pa.array([t]))).tolist()) for t in texts.to_pylist()])
+
+
+def test_bytes_are_told_by_the_fifth_before_them(spark):
+    rng = random.Random(2)
+    texts = ["".join(f"{d}-++-{d}" for d in rng.choices("0123456789", k=40)) for _ in range(300)]
+    got = scored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), TRAINING).where("held_out").collect()
+    # Only the first digit of each group is open, which takes one decimal digit.
+    assert got and all(r.score > -1.3 * 40 for r in got)
 
 
 def test_scores_equal_plain_counts(spark):
