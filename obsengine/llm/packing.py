@@ -37,20 +37,22 @@ class Tokens:
     """Token ids of whole texts by a byte-level BPE vocabulary file of the `tokenizers` library.
 
     Texts are cut at single spaces and every distinct word is encoded once.
+    The file's added tokens, such as <|endoftext|>, have their own ids in texts.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            file = json.load(f)
+        vocabulary, added = file["model"]["vocab"], {t["content"]: t["id"] for t in file["added_tokens"]}
         # The file writes each byte as a printable character: its own, or one from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         ranks = {bytes(byte[c] for c in word): i for word, i in vocabulary.items() if all(c in byte for c in word)}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         self.known: dict[str, np.ndarray] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), np.uint32)
+        return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
 
     def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text of an array without nulls."""

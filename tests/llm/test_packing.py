@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,12 @@ from tokenizers import Tokenizer
 
 from obsengine.llm.packing import packed, plan, tokenizer_path, tokens
 
-TEXTS = st.lists(st.text(st.sampled_from(list("ab é日 \n\t\r\x0b\xa0 \x85\x1c.'s1-Z😀<|>")), max_size=30), max_size=8)
+TEXTS = st.lists(st.lists(st.sampled_from(list("ab é日 \n\t\r\x0b\xa0 \x85\x1c.'s1-Z😀<|>") + ["<|endoftext|>"]), max_size=30).map("".join), max_size=8)
 
 
+@cache
 def plain():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @settings(max_examples=300, deadline=None)
@@ -57,7 +57,7 @@ def test_plan_places_every_piece_without_gaps(counts):
 def test_pieces_cover_every_text(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(["alpha", "beta", "x", "12"]) for _ in range(rng.choice([1, 5, 300, 1500, 6000]))) for _ in range(80)]
-    texts += [None, "", "a", "a", " two  spaces\n\n x"]
+    texts += [None, "", "a", "a", " two  spaces\n\n x", "one <|endoftext|> two<|endoftext|>"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, length int").repartition(3)
     rows = packed(docs, tokenizer_path()).collect()
     coder = plain()
