@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsengine.functions.columns import parse_decimal
+from obsengine.operators.ordering import number_rows
 
 # The current-weather endpoint the poller calls; requests carry the city id
 # and ask for metric units.
@@ -145,25 +146,48 @@ def count_roster(rosters: DataFrame) -> DataFrame:
                        F.count(F.lit(1)).alias("n_rosters"))
 
 
+def listed_cities(rosters: DataFrame) -> DataFrame:
+    """The cities to call: names and ids paired by position up to the
+    shorter list; pairs without an id are skipped."""
+    n = F.least(_size0("CityName"), _size0("CityID"))
+    return (rosters.where(F.col("CityID").isNotNull() & (n > 0))
+            .select("CountryName", "CityName", "CityID",
+                    F.explode(F.sequence(F.lit(0), n - 1)).alias("pos"))
+            .select(F.col("CountryName").alias("country"),
+                    F.get("CityName", F.col("pos")).alias("city_name"),
+                    F.get("CityID", F.col("pos")).alias("city_id"))
+            .where(F.col("city_id").isNotNull()))
+
+
+def request_url(city_id: str, base_url: str) -> F.Column:
+    """The address of one city's weather, without a credential."""
+    return F.concat(F.lit(base_url), F.lit("?id="), F.col(city_id).cast("string"), F.lit("&units=metric"))
+
+
 def request_manifest(rosters: DataFrame, rounds: int = 2, base_url: str = WEATHER_ENDPOINT) -> DataFrame:
     """The fetch list: one request per polling round and listed city.
 
-    Names and ids pair by position up to the shorter list; pairs without an
-    id are skipped. Rounds are generated per row, not by a cross join. No
-    credential is added and no request is sent.
+    Rounds are generated per row, not by a cross join. No credential is
+    added and no request is sent.
     """
-    n = F.least(_size0("CityName"), _size0("CityID"))
-    pairs = (rosters.where(F.col("CityID").isNotNull() & (n > 0))
-             .select("CountryName", "CityName", "CityID",
-                     F.explode(F.sequence(F.lit(0), n - 1)).alias("pos"))
-             .select(F.col("CountryName").alias("country"),
-                     F.get("CityName", F.col("pos")).alias("city_name"),
-                     F.get("CityID", F.col("pos")).alias("city_id"))
-             .where(F.col("city_id").isNotNull()))
     rounds_col = F.explode(F.sequence(F.lit(1), F.lit(int(rounds)))).alias("round")
-    return pairs.select(rounds_col, "country", "city_name", "city_id",
-                        F.concat(F.lit(base_url), F.lit("?id="), F.col("city_id").cast("string"),
-                                 F.lit("&units=metric")).alias("url"))
+    return listed_cities(rosters).select(rounds_col, "country", "city_name", "city_id",
+                                         request_url("city_id", base_url).alias("url"))
+
+
+def timed_requests(rosters: DataFrame, rounds: int = 2, calls_per_minute: int = 60,
+                   base_url: str = WEATHER_ENDPOINT) -> DataFrame:
+    """The fetch list in calling order, with the minute in which each call may go out.
+
+    Calls are numbered from 1 by round, country, city name and city id. Only
+    one round is sorted and numbered; later rounds repeat it, shifted by its length.
+    """
+    numbered = number_rows(listed_cities(rosters), ["country", "city_name", "city_id"], "place")
+    per_round = numbered.count()
+    calls = numbered.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(rounds)))).alias("round"))
+    calls = calls.withColumn("call_no", (F.col("round") - 1) * F.lit(per_round) + F.col("place") + 1)
+    return calls.select("call_no", "round", F.floor((F.col("call_no") - 1) / calls_per_minute).alias("minute"),
+                        "country", "city_name", "city_id", request_url("city_id", base_url).alias("url"))
 
 
 def ambiguous_names(cities: DataFrame) -> DataFrame:

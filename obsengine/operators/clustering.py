@@ -71,3 +71,15 @@ def model_save_load(model: PipelineModel, path: str) -> PipelineModel:
 def kmeans_score(rows: DataFrame, model: PipelineModel, keep: list[str]) -> DataFrame:
     """Label each row with its nearest centroid; rows with a null feature drop out."""
     return model.transform(rows).select(*keep, LABEL)
+
+
+def kmeans_score_all(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """All rows and columns with the label of the nearest centroid, null where a feature is missing.
+
+    The model leaves out rows that it can't label, so they are added back
+    as they are. `rows` is read twice and should be stored.
+    """
+    lacks = F.lit(False)
+    for c in FEATURE_COLUMNS:
+        lacks = lacks | F.col(c).isNull() | F.isnan(c)
+    return kmeans_score(rows, model, rows.columns).unionByName(rows.where(lacks).withColumn(LABEL, F.lit(None).cast("int")))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsengine.functions.columns import INTEGER_TEXT, parse_decimal
+from obsengine.operators.ordering import running_max_before
 from obsengine.schemas import FLAT_COLUMNS
 
 # Rejection reasons, checked in this order; the first that applies wins.
@@ -103,16 +104,15 @@ def late_readings(records: DataFrame, delay_seconds: int = 600, order: tuple[str
     """Readings more than `delay_seconds` behind the newest reading received
     before them, in arrival order (`order`).
 
-    The running maximum is a two-level scan: per block of `block_size`
-    arrivals a maximum, a prefix maximum over those few block rows, and a
-    running maximum inside each block. No window partition holds more than
-    one block, however the arrivals are spread over files.
+    The running maximum has three levels: a maximum per block of `block_size`
+    arrivals, a running maximum over the blocks, itself split into ranges of
+    blocks (`running_max_before`), and one inside each block. No task sees
+    more than one block or one range, however many files have arrived.
     """
     major, minor = order
     r = records.withColumn("block", F.floor(F.col(minor) / block_size))
     blocks = r.groupBy(major, "block").agg(F.max(time).alias("block_max"))
-    ordered = Window.orderBy(major, "block").rowsBetween(Window.unboundedPreceding, -1)
-    before_block = blocks.select(major, "block", F.max("block_max").over(ordered).alias("before_block"))
+    before_block = running_max_before(blocks, [major, "block"], "block_max", "before_block").drop("block_max")
     inside = Window.partitionBy(major, "block").orderBy(minor).rowsBetween(Window.unboundedPreceding, -1)
     with_prev = r.withColumn("before_row", F.max(time).over(inside)).join(before_block, [major, "block"])
     newest = F.greatest("before_block", "before_row")

@@ -9,6 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from obsengine.functions.json import rows_to_json
+from obsengine.session import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a step to the shared folder and read it back.
+
+    What reads the step later starts from shared files, so neither a second
+    use nor a lost executor runs the steps before it again.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_enveloped_json(df: DataFrame, path: str, single_file: bool = False,
