@@ -14,6 +14,8 @@ INTEGER_TEXT = r"^-?[0-9]+\z"
 # Text that holds a plain decimal number such as '120000' or '259816.0',
 # optionally signed and padded with spaces; no exponent, no 'NaN'.
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
+# Text that holds a number as JSON or a program prints it, such as '-2.5' or '1.0E-4'.
+NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # Window bounds and other times are rendered as this text, in UTC.
 TIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

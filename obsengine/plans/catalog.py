@@ -287,6 +287,18 @@ def catalog_job(spark: SparkSession, codes_path: str, region_path: str, cities_p
     return scan_enveloped_json(spark, roster_out, ROSTER_SCHEMA)
 
 
+def collection_plan(spark: SparkSession, codes_path: str, region_path: str, cities_path: str, populations_path: str,
+                    out: str, rounds: int = 2, calls_per_minute: int = 60, base_url: str = C.WEATHER_ENDPOINT) -> DataFrame:
+    """Everything a collection run needs, from the raw dimension files.
+
+    Writes the catalog and the roster below `out`, and returns the requests of
+    all rounds, numbered in calling order, each with the minute in which it
+    may go out without passing the service's limit. No request is sent.
+    """
+    roster = catalog_job(spark, codes_path, region_path, cities_path, populations_path, f"{out}/catalog", f"{out}/roster")
+    return C.timed_requests(roster, rounds, calls_per_minute, base_url)
+
+
 def _lower_keys(df: DataFrame) -> DataFrame:
     """Code lists spell their columns `Code`/`Name` or `code`/`name`."""
     return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsengine.functions.columns import widen
 from obsengine.operators import metrics as M
 from obsengine.operators.reports import series_index, top_deviation, window_extremes
 from obsengine.plans.history import (HOPS_SQL, READINGS_SQL, WINDOW_STARTS_SQL, _bound_sql, _window_metrics,
@@ -16,7 +17,8 @@ from obsengine.plans.history import (HOPS_SQL, READINGS_SQL, WINDOW_STARTS_SQL,
                                      country_windows)
 from obsengine.session import ensure_utc, new_run_dir
 from obsengine.sinks.files import write_enveloped_json
-from obsengine.sources.envelopes import ENVELOPE_SCHEMA
+from obsengine.sources.dimensions import read_dimension
+from obsengine.sources.envelopes import ENVELOPE_SCHEMA, baseline_payloads
 from obsengine.sources.observations import read_observations
 
 
@@ -108,3 +110,43 @@ def baseline_export_enveloped(spark: SparkSession, table_dir: str) -> DataFrame:
     write_enveloped_json(country_baseline(read_observations(spark, table_dir)), out, single_file=True)
     envelopes = spark.read.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", "*.json").json(out)
     return envelopes.select(F.get_json_object("value", "$.sys_country").alias("sys_country"), "value")
+
+
+def shifts(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """How far each country's figures moved from a stored baseline to the current one.
+
+    Every stored row appears, repeats included, and every current country
+    without a stored row once. A figure missing on either side gives null.
+    """
+    old, new = stored.alias("old"), current.alias("new")
+    moved = lambda c: (widen(f"new.{c}") - widen(f"old.{c}")).alias(f"{c}_shift")
+    return old.join(new, F.col("old.sys_country") == F.col("new.sys_country"), "full_outer").select(
+        F.coalesce("old.sys_country", "new.sys_country").alias("sys_country"),
+        F.col("old.avg").alias("old_avg"), F.col("new.avg").alias("new_avg"), *map(moved, ["avg", "max", "min", "diff"]))
+
+
+def baseline_shift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The baseline that an earlier run stored against the one of today's history."""
+    ensure_utc(spark)
+    stored = baseline_payloads(read_dimension(spark, table_dir, "baseline_files"))
+    return shifts(stored, country_baseline(read_observations(spark, table_dir)))
+
+
+BASELINE_SHIFT_SQL = f"""
+WITH {READINGS_SQL},
+env AS (
+  SELECT json_extract_string(line, '$.value') AS v FROM baseline_files
+  WHERE file_name LIKE '%.json' AND json_valid(line) AND json_type(line) = 'OBJECT'),
+whole AS (SELECT CASE WHEN json_valid(v) THEN v END AS v FROM env),
+old AS (
+  SELECT v ->> '$.sys_country' AS c, TRY_CAST(v ->> '$.avg' AS DOUBLE) AS a, TRY_CAST(v ->> '$.max' AS FLOAT) AS hi,
+         TRY_CAST(v ->> '$.min' AS FLOAT) AS lo,
+         TRY_CAST(coalesce(v ->> '$.diff', v ->> '$."(max - min)"') AS FLOAT) AS d
+  FROM whole WHERE v ->> '$.sys_country' IS NOT NULL),
+now AS (SELECT sys_country AS c, avg(temp) AS a, max(temp) AS hi, min(temp) AS lo, max(temp) - min(temp) AS d
+        FROM readings WHERE sys_country IS NOT NULL GROUP BY 1)
+SELECT coalesce(old.c, now.c) AS sys_country, old.a AS old_avg, now.a AS new_avg, now.a - old.a AS avg_shift,
+       now.hi::DOUBLE - old.hi::DOUBLE AS max_shift, now.lo::DOUBLE - old.lo::DOUBLE AS min_shift,
+       now.d::DOUBLE - old.d::DOUBLE AS diff_shift
+FROM old FULL JOIN now ON old.c = now.c
+"""

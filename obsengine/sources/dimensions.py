@@ -26,8 +26,13 @@ def scan_json_multiline(spark: SparkSession, path: str, schema=None) -> DataFram
 
 
 def scan_csv_header(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header; every column is read as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """A CSV file with a header; every column is read as text, white space and line breaks included.
+
+    A quote inside a quoted value is doubled, as spreadsheets write it. As
+    values may hold line breaks, each file is read by one task.
+    """
+    return (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+            .option("escape", '"').csv(path))
 
 
 def read_dimension(spark: SparkSession, table_dir: str, name: str) -> DataFrame:

@@ -7,6 +7,8 @@ an unparsable JSON line becomes a row of nulls instead of failing the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsengine.schemas import OBSERVATION_SCHEMA
 from obsengine.session import stream_path, table_path
@@ -49,3 +51,16 @@ def stream_observation_table(spark: SparkSession, table_dir: str,
     files; rows of later files can then be too late for closed windows.
     """
     return stream_observations(spark, stream_path(table_dir, "observations"), "parquet", files_per_trigger)
+
+
+# A file number of the recorded feed is its landing's number times this, plus the poller's number.
+FILES_PER_LANDING = 100
+
+
+def stream_feed(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files with numbered feed files, as a stream of observations with their `landing`."""
+    schema = T.StructType([T.StructField("file_id", T.LongType()), *OBSERVATION_SCHEMA.fields])
+    reader = spark.readStream.schema(schema).format("parquet")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.load(folder).withColumn("landing", F.floor(F.col("file_id") / FILES_PER_LANDING))

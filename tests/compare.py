@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["country_codes", "region_countries", "cities", "populations", "observations",
-          "poll_dumps", "roster_files"]
+          "poll_dumps", "roster_files", "observation_files", "baseline_files"]
 
 
 def data_dir(scale: str) -> str:
