@@ -91,17 +91,22 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the index of the first word of each text (one more at the end)."""
-    starts, ends, first = word_bounds(data, offsets)
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
+    """Hash of every word, given where the words start and end."""
     if not len(starts):
-        return np.zeros(0, np.uint64), first
+        return np.zeros(0, np.uint64)
     codes = (_LOWER_CODES if lower else _CODES)[data]
     spans = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
     # Spaces have code 0, so what follows a word adds nothing to its sum.
     codes[starts[0]:] *= _power_table(int(spans.max()) + 1)[place]
-    return mix(np.add.reduceat(codes, starts) + (ends - starts).astype(np.uint64)), first
+    return mix(np.add.reduceat(codes, starts) + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the index of the first word of each text (one more at the end)."""
+    starts, ends, first = word_bounds(data, offsets)
+    return hash_words(data, starts, ends, lower), first
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> Iterator[np.ndarray]:
