@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsengine.llm.tables import last_of_first, read_table, stored
@@ -250,20 +250,28 @@ def text_scores(net: Network, calibration: tuple[float, float], texts: pa.Array)
     return scores
 
 
+def text_key() -> Column:
+    """What labelled texts are ordered by for the training sample."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def with_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """All rows and columns of `docs` with a column `toxicity` (0 to 1), learnt from `labelled` (text, toxic).
 
     Null and empty texts, and texts without letters, score 0. Without labelled
-    texts of both classes the scores carry no information. A column
+    texts of both classes the scores carry no information. If `labelled` is a
+    join, a column `key` made by `text_key` before it spares moving the texts. A column
     `toxicity` that `docs` has already is replaced.
     """
-    rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).cast("int").alias("toxic"))
-    order = F.xxhash64("text")
-    keys = stored(rows.select("toxic", order.alias("key")), "toxicity-keys")
+    if "key" not in labelled.columns:
+        labelled = labelled.withColumn("key", text_key())
+    rows = labelled.where("toxic is not null").select("key", F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).cast("int").alias("toxic"))
+    order = F.col("key")
+    keys = stored(rows.select("toxic", "key"), "toxicity-keys")
     # Copies of a text count once, so none crowds out the others of its class.
     bad, good = (F.lit(last_of_first(keys.where(F.col("toxic") == c), TRAINING_TEXTS)).cast("long") for c in (1, 0))
     sample = (rows.where(order <= F.greatest(bad, good)).where(order <= F.when(F.col("toxic") == 1, bad).otherwise(good))
-              .distinct().orderBy(F.desc("toxic"), order).toArrow())
+              .distinct().orderBy(F.desc("toxic"), order).drop("key").toArrow())
     toxic = sample["toxic"].to_numpy().astype(np.int64)
     net, (slope, shift) = train(sample["text"], toxic) if len(toxic) else (Network(np.zeros(0, np.uint64), np.zeros(0, np.float32)), (1.0, 0.0))
     if 0 < toxic.sum() < len(toxic):
@@ -283,9 +291,9 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Labelled documents that are not held out."""
+    """Labelled documents that are not held out, with the key of each text."""
     labels = read_table(spark, table_dir, "labels").select("doc_id", "toxic").where(f"not ({HELD_OUT})")
-    return read_table(spark, table_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return read_table(spark, table_dir, "documents").select("doc_id", "text", text_key().alias("key")).join(labels, "doc_id")
 
 
 #: Documents whose labels are kept for measuring.
