@@ -28,8 +28,10 @@ from obsengine.llm.words import blocks, text_bytes, word_hashes
 EDGE = 0xFF
 #: Bytes of the longest contexts.
 ORDER = 5
-#: Parts that the runs of a batch are dealt out in.
-PARTS = 1024
+#: Bytes of text whose runs are counted, and asked for, together.
+BATCH = 8 << 20
+#: Bytes of text for each part that runs are dealt out in, and the least number of parts.
+PART_TEXT, LEAST_PARTS = 8 << 20, 128
 TRAINING = "not coalesce(crc32(cast(cast(doc_id as string) as binary)) % 7 = 2, false)"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -54,6 +56,41 @@ def _add_up(runs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return runs, np.bincount(at, times, len(runs)).astype(np.int64)
 
 
+def _distinct(data: np.ndarray, offsets: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of some texts in order, and how often each stands in those that are not held out."""
+    found = []
+    for a, b in blocks(offsets):
+        part = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+        # The lowest bit tells whether a run is held out.
+        found.append(np.unique(_runs(*part) * 2 + np.repeat(held[a:b], np.diff(part[1]) + 1), return_counts=True))
+    runs, times = (np.concatenate(x) for x in zip(*found))
+    return _add_up(runs >> 1, times * (1 - (runs & 1)))
+
+
+def _order_of_parts(runs: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs' order by part, then run, and where each further part begins. The three bytes before the last decide."""
+    part = ((runs >> 8 & 0xFFFFFF) * 2654435761 >> 16) % parts
+    return np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))[:-1]
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second and so on, which compresses far better."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+
+def _packed_runs(runs: np.ndarray) -> bytes:
+    """Runs in order as the distances between them."""
+    return _packed(np.diff(runs, prepend=0))
+
+
+def _unpacked_runs(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(packed, np.int64))
+
+
 def probabilities(runs: np.ndarray, times: np.ndarray, p: np.ndarray, orders: range) -> np.ndarray:
     """Probability of each run's last byte after its others, by contexts of the given lengths.
 
@@ -74,11 +111,19 @@ def probabilities(runs: np.ndarray, times: np.ndarray, p: np.ndarray, orders: ra
     return p
 
 
+def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct word hashes of some texts in order, the place of each word among them, and the number of words of each text."""
+    found = [word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], lower=True) for a, b in blocks(offsets)]
+    distinct, index = np.unique(np.concatenate([words for words, _ in found]), return_inverse=True)
+    return distinct, index, np.concatenate([np.diff(first) for _, first in found])
+
+
 def _short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the last three bytes of runs; there are at most 2**24 of these."""
     for batch in batches:
         for runs, times in zip(batch["runs"], batch["times"]):
-            runs, times = (np.frombuffer(b"".join(x.as_py()), kind) for x, kind in ((runs, np.int64), (times, np.int32)))
+            runs = np.concatenate([_unpacked_runs(x) for x in runs.as_py()])
+            times = np.concatenate([_unpacked(x, np.int32) for x in times.as_py()])
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in _add_up(runs & 0xFFFFFF, times)], ["run", "n"])
 
 
@@ -114,31 +159,24 @@ def scored(docs: DataFrame, training: str) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (~F.expr(training)).alias("held_out"))
 
+    # More text is dealt out in more parts, so each keeps its size.
+    parts = max(LEAST_PARTS, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_TEXT)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = 0
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             held, ids = batch["held_out"].to_numpy(zero_copy_only=False), batch["doc_id"]
-            for i, j in blocks(offsets, 16 << 20):
-                hashes, sizes, found = [], [], []
-                for a, b in blocks(offsets[i:j + 1]):
-                    part = data[offsets[i + a]:offsets[i + b]], offsets[i + a:i + b + 1] - offsets[i + a]
-                    words, at = word_hashes(*part, lower=True)
-                    hashes.append(words)
-                    sizes.append(np.diff(at))
-                    # The lowest bit tells whether a run is held out.
-                    found.append(np.unique(_runs(*part) * 2 + np.repeat(held[i + a:i + b], np.diff(part[1]) + 1), return_counts=True))
-                distinct, index = np.unique(np.concatenate(hashes), return_inverse=True)
-                learn = np.repeat(~held[i:j], np.concatenate(sizes))
-                counts = np.bincount(index[learn], minlength=len(distinct))
-                runs, times = (np.concatenate(x) for x in zip(*found))
-                runs, times = _add_up(runs >> 1, times * (1 - (runs & 1)))
-                part = ((runs >> 8 & 0xFFFFFF) * 2654435761 >> 16) % PARTS
-                order, cuts = np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=PARTS))[:-1]
+            for i, j in blocks(offsets, BATCH):
+                text, at = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
+                distinct, index, sizes = _distinct_words(text, at)
+                counts = np.bincount(index[np.repeat(~held[i:j], sizes)], minlength=len(distinct))
+                runs, times = _distinct(text, at, held[i:j])
+                order, cuts = _order_of_parts(runs, parts)
                 yield pa.RecordBatch.from_pylist([{
                     "batch": (int(batch["task"][0].as_py()) << 32) + number, "doc_id": ids.slice(i, j - i).to_pylist(),
-                    "held_out": held[i:j].tolist(), "text": data[offsets[i]:offsets[j]].tobytes(), "offsets": offsets[i:j + 1] - offsets[i],
-                    "runs": [x.tobytes() for x in np.split(runs[order], cuts)], "times": [x.tobytes() for x in np.split(times[order].astype(np.int32), cuts)],
+                    "held_out": held[i:j].tolist(), "text": pa.compress(text, "zstd", asbytes=True), "offsets": at,
+                    "runs": [_packed_runs(x) for x in np.split(runs[order], cuts)], "times": [_packed(x) for x in np.split(times[order].astype(np.int32), cuts)],
                     "hashes": distinct.view(np.int64), "counts": counts.astype(np.int32)}], schema)
                 number += 1
 
@@ -152,16 +190,16 @@ def scored(docs: DataFrame, training: str) -> DataFrame:
     by_short = probabilities(ends_of_runs, short["n"].to_numpy(), np.full(len(ends_of_runs), 1 / 256), range(3))
 
     def rate(part: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x.as_py(), np.int64) for x in part["runs"]]
+        asked = [_unpacked_runs(x.as_py()) for x in part["runs"]]
         runs, at = np.unique(np.concatenate(asked), return_inverse=True)
-        times = np.bincount(at, np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in part["times"]]), len(runs))
+        times = np.bincount(at, np.concatenate([_unpacked(x.as_py(), np.int32) for x in part["times"]]), len(runs))
         p = probabilities(runs, times, by_short[np.searchsorted(ends_of_runs, runs & 0xFFFFFF)], range(3, ORDER + 1))
         logs = np.split(np.log10(p).astype(np.float32)[at], np.cumsum([len(x) for x in asked])[:-1])
-        return pa.table({"batch": part["batch"], "part": part["part"], "logs": pa.array([x.tobytes() for x in logs], pa.binary())})
+        return pa.table({"batch": part["batch"], "part": part["part"], "logs": pa.array([_packed(x) for x in logs], pa.binary())})
 
-    parts = (batches.select("batch", F.posexplode(F.arrays_zip("runs", "times")).alias("part", "of")).select("batch", "part", "of.runs", "of.times")
+    dealt = (batches.select("batch", F.posexplode(F.arrays_zip("runs", "times")).alias("part", "of")).select("batch", "part", "of.runs", "of.times")
              .where("length(runs) > 0"))
-    rated = (parts.groupBy("part").applyInArrow(rate, "batch long, part int, logs binary")
+    rated = (dealt.groupBy("part").applyInArrow(rate, "batch long, part int, logs binary")
              .groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("part", "logs")))["logs"].alias("logs")))
 
     word = Window.partitionBy("hash")
@@ -176,26 +214,26 @@ def scored(docs: DataFrame, training: str) -> DataFrame:
         cost = np.log10(total + kinds + 1)
         for batch in rows:
             for r in range(batch.num_rows):
-                data, offsets = np.frombuffer(batch["text"][r].as_py(), np.uint8), batch["offsets"][r].values.to_numpy()
-                hashes, places = batch["hashes"][r].values.to_numpy().view(np.uint64), batch["known"][r].values
-                count, sums = np.zeros(len(hashes)), []
+                offsets, held = batch["offsets"][r].values.to_numpy(), batch["held_out"][r].values
+                data = np.frombuffer(pa.decompress(batch["text"][r].as_py(), int(offsets[-1]), "zstd", asbytes=True), np.uint8)
+                distinct, index, n = _distinct_words(data, offsets)
+                count, places = np.zeros(len(distinct)), batch["known"][r].values
                 if places is not None:
                     count[places.field("at").to_numpy()] = places.field("count").to_numpy()
-                for a, b in blocks(offsets):
-                    words, first = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], lower=True)
-                    own = count[np.searchsorted(hashes, words)]
-                    sums.append([np.diff(first), *(np.diff(np.append(0, np.cumsum(x))[first]) for x in (own > 0, np.log10(own + 1)))])
-                n, known, logs = (np.concatenate(x) for x in zip(*sums))
+                own, first = count[index], np.append(0, np.cumsum(n))
+                known, logs = (np.diff(np.append(0, np.cumsum(x))[first]) for x in (own > 0, np.log10(own + 1)))
                 n = n.astype(np.int64) + 1
-                runs, rates = (np.frombuffer(b"".join(batch[c][r].as_py()), kind) for c, kind in (("runs", np.int64), ("logs", np.float32)))
-                score = _byte_scores(data, offsets, runs, rates)
+                # The texts have the runs that were asked for, in the order in which the answers come.
+                runs, _ = _distinct(data, offsets, held.to_numpy(zero_copy_only=False))
+                order, _ = _order_of_parts(runs, parts)
+                score = _byte_scores(data, offsets, runs[order], np.concatenate([_unpacked(x, np.float32) for x in batch["logs"][r].as_py()]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][r].values, batch["held_out"][r].values, pa.array(n), pa.array(known.astype(np.int64) + (ends > 0)),
+                    [batch["doc_id"][r].values, held, pa.array(n), pa.array(known.astype(np.int64) + (ends > 0)),
                      pa.array(np.full(len(n), total, np.int64)), pa.array(logs + np.log10(ends + 1) - n * cost), pa.array(score)],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     known = found.where("count > 0").groupBy("batch").agg(F.collect_list(F.struct("at", "count")).alias("known"))
-    return batches.drop("counts", "times").join(rated, "batch").join(known, "batch", "left").mapInArrow(
+    return batches.select("batch", "doc_id", "held_out", "text", "offsets").join(rated, "batch").join(known, "batch", "left").mapInArrow(
         finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
