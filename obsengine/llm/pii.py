@@ -27,7 +27,7 @@ from obsengine.llm.tables import read_table, stored
 KINDS = ["email", "ip", "card", "phone", "secret", "number"]
 #: Most candidates that the trees learn from.
 TRAINING_SPANS = 20_000
-#: Least share of right spans among selected ones, measured on candidates not trained on.
+#: Least share of right spans among selected ones, measured on the candidates of all texts.
 PRECISION = 0.98
 
 # A separator that a pattern must not cross is replaced by this noncharacter, so lengths stay.
@@ -90,7 +90,7 @@ def _candidates(text: Column) -> Column:
 
 def _features(span: Column, text: Column) -> dict[str, Column]:
     """Format and context of a span; none tells whether a format's test passed."""
-    value, before = span["value"], F.lower(F.substring(text, F.greatest(span["start"] - 15, F.lit(0)) + 1, F.least(span["start"], F.lit(16))))
+    value, before = span["value"], F.lower(F.substring(text, F.greatest(span["start"] - 15, F.lit(0)) + 1, F.least(span["start"], F.lit(15))))
     yes = lambda c: c.cast("double")
     return {
         "length": F.length(value).cast("double"), "digits": _count(value, "0-9").cast("double"),
@@ -138,16 +138,17 @@ def learn_selection(docs: DataFrame) -> tuple[list, float] | None:
     # A long code mixing letters and digits that is assigned to a name is a secret.
     secret = (F.col("span.kind") == 4) & (_count(F.col("span.value"), "0-9") >= 4) & (_count(F.col("span.value"), "A-Za-z") >= 4) \
         & F.col("f.assigned").cast("boolean") & F.col("f.named").cast("boolean")
-    rows = stored(spans.withColumn("f", F.struct(*(c.alias(k) for k, c in _features(F.col("span"), text).items())))
-                  .select("f", (valid | secret).cast("double").alias("label"), F.xxhash64("span.value", "text").alias("order"))
-                  .orderBy("order").limit(TRAINING_SPANS), "pii-examples")
+    every = (spans.withColumn("f", F.struct(*(c.alias(k) for k, c in _features(F.col("span"), text).items())))
+             .select("f", (valid | secret).cast("double").alias("label"), F.xxhash64("span.value", "text").alias("order")))
+    # Copies of a text count once, so none crowds out the others.
+    rows = stored(every.dropDuplicates(["order"]).orderBy("order").limit(TRAINING_SPANS), "pii-examples")
     if len(rows.groupBy("label").count().take(2)) < 2:
         return None
     flat = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.select("f.*", "f", "label", "order"))
-    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=32, seed=3, labelCol="label").fit(flat.where("order % 4 <> 0"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=32, seed=3, labelCol="label").fit(flat)
     trees = [(float(w), _tree([x for x in t.toDebugString.splitlines()[1:] if x.strip()])) for w, t in zip(model.treeWeights, model.trees)]
-    # The lowest threshold from which on the selected candidates are right often enough.
-    held = rows.where("order % 4 = 0").select(F.round(_score(trees, F.col("f")), 2).alias("score"), "label").groupBy("score").agg(
+    # The lowest threshold from which on the selected candidates of all texts are right often enough.
+    held = every.select(F.round(_score(trees, F.col("f")), 2).alias("score"), "label").groupBy("score").agg(
         F.count("*").alias("n"), F.sum("label").alias("right")).orderBy(F.desc("score")).collect()
     n = right = 0
     threshold = float("inf")

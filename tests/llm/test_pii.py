@@ -56,5 +56,14 @@ def test_trees_add_secrets_and_leave_plain_text(spark):
     assert redacted(spark, docs, "").columns == docs.columns
 
 
+def test_secrets_deep_inside_texts_are_found(spark):
+    rng = random.Random(9)
+    prose = lambda: " ".join(rng.choice("river stone under cloud 2024 walk page 17".split()) for _ in range(rng.randrange(0, 400)))
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'{prose()} api_key = "{key(i)}" {prose()}' if i % 8 == 0 else f"{prose()} version {key(i)} {prose()} 1{i:03d}-555-0100", 0, "") for i in range(160)]
+    found = {r.doc_id: [s.value for s in r.pii_spans if KINDS[s.kind] == "secret"] for r in with_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: [key(i)] if i % 8 == 0 else [] for i in range(160)}
+
+
 def test_no_rows(spark):
     assert with_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
