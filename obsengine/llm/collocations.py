@@ -55,12 +55,21 @@ class Block:
         self.data = _PLAIN[data]
         self.starts, self.ends, first = word_bounds(self.data, offsets)
         self.text = np.repeat(np.arange(len(salts)), np.diff(first))
-        self.words = mix(hash_words(self.data, self.starts, self.ends, lower=False) ^ salts[self.text])
-        piece = np.cumsum(_BREAK[data])[self.starts] + self.text if len(data) else self.text
+        self.words = mix(self._hashes() ^ salts[self.text])
+        piece = np.searchsorted(np.flatnonzero(_BREAK[data]), self.starts) + self.text
         #: Whether a word and the next one stand in the same piece.
         self.go_on = piece[1:] == piece[:-1]
 
 
+    def _hashes(self, many: int = 1 << 16) -> np.ndarray:
+        """Hashes of the words, some at a time, as each takes many times its size on the way."""
+        found = np.zeros(len(self.starts), np.uint64)
+        for i in range(0, len(found), many):
+            a, b = self.starts[i:i + many], self.ends[i:i + many]
+            found[i:i + many] = hash_words(self.data[a[0]:b[-1]], a - a[0], b - a[0], lower=False)
+        return found
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, list]]:
     """Texts in blocks of about `BLOCK` bytes, with the language of each text.
 
