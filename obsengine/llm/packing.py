@@ -127,8 +127,8 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, in
 
     Returns slots (length, first rank, number, first sequence, offset): pieces
     of that length from that rank on go to as many sequences from that one on.
-    At most one run of equal sequences is split for each length, so there are
-    at most capacity**2 / 2 slots however many pieces there are.
+    Equal sequences are handled together, so the number of slots depends on the
+    different lengths, not on the number of pieces.
     """
     slots, made = [], 0
     rooms: list[int] = []  # free space that some sequences have, in order
@@ -145,36 +145,29 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, in
         rank, left = 0, counts[length]
         while left:
             at = bisect_left(rooms, length)
-            if at == len(rooms):
-                room, first, number = capacity, made, left
-                made += left
+            new = at == len(rooms)
+            room = capacity if new else rooms[at]
+            # A sequence stays the best fit for the next equal piece until it has no room for it.
+            fit = room // length
+            number = -(-left // fit)
+            if new:
+                first, made = made, made + number
             else:
-                room = rooms[at]
-                first, number = runs[room].pop()
-                if number > left:
-                    runs[room].append((first + left, number - left))
-                    number = left
+                first, there = runs[room].pop()
+                if there > number:
+                    runs[room].append((first + number, there - number))
                 elif not runs[room]:
                     del runs[room], rooms[at]
-            if room == capacity and length * 2 <= capacity:
-                # New sequences take as many equal pieces as fit.
-                made -= number
-                fit = capacity // length
-                number = -(-left // fit)
-                made += number
-                full = left // fit
-                for k in range(fit):
-                    here = number if k < left - full * fit else full
-                    if here:
-                        slots.append((length, rank, here, first, k * length))
-                        rank += here
-                leave(capacity - fit * length, first, full)
-                if number > full:
-                    leave(capacity - (left - full * fit) * length, first + full, 1)
-                break
-            slots.append((length, rank, number, first, capacity - room))
-            leave(room - length, first, number)
-            rank, left = rank + number, left - number
+                number = min(number, there)
+            full, last = divmod(min(left, number * fit), fit)
+            for k in range(fit):
+                here = full + (k < last)
+                if here:
+                    slots.append((length, rank, here, first, capacity - room + k * length))
+                    rank, left = rank + here, left - here
+            leave(room - fit * length, first, full)
+            if last:
+                leave(room - last * length, first + full, 1)
     return slots
 
 

@@ -8,7 +8,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -29,7 +29,8 @@ def test_ids_equal_plain_tokenization(texts):
     assert [x.tolist() for x in got] == [e.ids for e in plain().encode_batch(texts, add_special_tokens=False)]
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=1000, deadline=None)
+@example({7: 18, 3: 5, 2: 28})
 @given(st.dictionaries(st.integers(1, 20), st.integers(1, 40)))
 def test_plan_places_every_piece_without_gaps(counts):
     filled, ranks = {}, Counter()
