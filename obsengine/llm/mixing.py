@@ -19,6 +19,9 @@ SEED = 17
 #: Sources weigh as their size to this power, unless weights are given: 1 keeps the mix, 0 evens it out.
 TEMPERATURE = 0.5
 
+#: Largest mean that is drawn at once; the smallest terms of larger ones are too small for a double.
+LARGEST_MEAN = 500
+
 
 def uniform(seed: int, *columns: Column) -> Column:
     """A number in [0, 1) hashed from a seed and columns."""
@@ -26,7 +29,7 @@ def uniform(seed: int, *columns: Column) -> Column:
 
 
 def poisson(u: Column, mean: Column) -> Column:
-    """Inverse of the Poisson distribution at `u`, for a mean of up to 500.
+    """Inverse of the Poisson distribution at `u`, for a mean of up to `LARGEST_MEAN`.
 
     Adds up terms until their sum passes `u`; steps end 12 standard deviations
     above the mean, beyond any number that 53 bits can ask for.
@@ -41,6 +44,12 @@ def poisson(u: Column, mean: Column) -> Column:
     return F.aggregate(steps, first, step, lambda s: s["n"])
 
 
+def draw(seed: int, row: Column, mean: Column) -> Column:
+    """A Poisson number for a row's hash. A large mean is split evenly over several draws, whose sum has the same distribution."""
+    times = F.greatest(F.ceil(mean / LARGEST_MEAN).cast("int"), F.lit(1))
+    return F.aggregate(F.sequence(F.lit(1), times), F.lit(0), lambda n, i: n + poisson(uniform(seed, row, i), mean / times))
+
+
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """Mean copies (source, rate) that turn the mix of `docs` into the target, for as many rows as `docs` has.
 
@@ -63,15 +72,13 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, seed: int
     """Copies of the rows of `docs` in a global random order, with `copy` (from 0) and `place` (the order) added.
 
     Rows that repeat a doc_id draw alike if their texts are equal. Null texts
-    are texts. Rates above 500 are met by whole copies besides the drawn ones.
-    Columns named `copy` or `place` are replaced.
+    are texts. Columns named `copy` or `place` are replaced.
     """
     docs = docs.drop("copy", "place")
     rates = repetition_rates(docs, weights).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
     rated = docs.join(small(rates), F.col("source").eqNullSafe(F.col("_source")))
-    whole = F.when(F.col("_rate") > 500, F.floor("_rate")).otherwise(0).cast("int")
-    mean = F.when(F.col("_rate") > 500, F.col("_rate") - whole).otherwise(F.col("_rate"))
-    copies = whole + poisson(uniform(seed, F.col("doc_id"), F.col("text")), mean)
+    copies = F.when(F.col("_rate") <= LARGEST_MEAN, poisson(uniform(seed, F.col("doc_id"), F.col("text")), F.col("_rate"))).otherwise(
+        draw(seed, F.xxhash64("doc_id", "text"), F.col("_rate")))
     rows = (rated.withColumn("_copies", copies).where("_copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
             .withColumn("place", uniform(seed + 1, F.col("doc_id"), F.col("text"), F.col("copy"))))

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from obsengine.llm.mixing import mixed, poisson, repetition_rates
+from obsengine.llm.mixing import draw, mixed, poisson, repetition_rates
 
 SCHEMA = "doc_id long, text string, source string, copy string"
 
@@ -35,6 +35,12 @@ def test_copies_meet_the_weights(spark):
     assert abs(even - 20_000) < 800
 
 
+def test_large_rates_vary_like_poisson_numbers(spark):
+    # 4000 documents each drawn with a mean of 1800, in four draws.
+    n = spark.range(4000).select(draw(3, F.xxhash64("id"), F.lit(1800.0)).alias("n")).agg(F.avg("n").alias("mean"), F.var_samp("n").alias("var")).first()
+    assert abs(n.mean - 1800) < 4 and abs(n["var"] / 1800 - 1) < 0.12
+
+
 def test_odd_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert mixed(none).count() == 0
