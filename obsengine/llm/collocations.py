@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsengine.llm.tables import read_table, stored
-from obsengine.llm.words import hash_words, mix, text_bytes, word_bounds
+from obsengine.llm.words import hash_words, mix, text_bytes, tidy, word_bounds
 
 #: Least number of occurrences of a phrase.
 LEAST = 30
@@ -214,9 +214,9 @@ def phrases(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("salt"))
-    short = stored(_frequent(texts.mapInArrow(_short_runs, "prefix long, suffix long, n long"), least), "frequent-pairs")
+    short = stored(_frequent(texts.mapInArrow(tidy(_short_runs), "prefix long, suffix long, n long"), least), "frequent-pairs")
     pairs = short.where("suffix <> 0")
-    long = stored(texts.mapInArrow(_long_runs(*_filter_of(pairs)), LONG_RUNS), "longer-runs")
+    long = stored(texts.mapInArrow(tidy(_long_runs(*_filter_of(pairs))), LONG_RUNS), "longer-runs")
     longer = stored(_frequent(long.where("size > 2").select("size", "prefix", "suffix", "n"), least, "size"), "frequent-runs")
 
     names = long.where("size = 1").groupBy(F.col("prefix").alias("key")).agg(F.min("lang").alias("lang"), F.min("word").alias("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsengine.llm.tables import read_table, stored
-from obsengine.llm.words import blocks, text_bytes, word_hashes
+from obsengine.llm.words import blocks, text_bytes, tidy, word_hashes
 
 #: A byte that UTF-8 never uses stands before and after every text.
 EDGE = 0xFF
@@ -183,9 +183,9 @@ def scored(docs: DataFrame, training: str) -> DataFrame:
     schema = pa.schema([("batch", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("text", pa.binary()),
                         ("offsets", pa.list_(pa.int64())), ("runs", pa.list_(pa.binary())), ("times", pa.list_(pa.binary())),
                         ("hashes", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
-    batches = stored(docs.withColumn("task", F.spark_partition_id()).mapInArrow(read, BATCHES), "words-of-batches")
+    batches = stored(docs.withColumn("task", F.spark_partition_id()).mapInArrow(tidy(read), BATCHES), "words-of-batches")
 
-    short = batches.select("runs", "times").mapInArrow(_short_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).orderBy("run").toArrow()
+    short = batches.select("runs", "times").mapInArrow(tidy(_short_runs), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).orderBy("run").toArrow()
     ends_of_runs = short["run"].to_numpy()
     by_short = probabilities(ends_of_runs, short["n"].to_numpy(), np.full(len(ends_of_runs), 1 / 256), range(3))
 
@@ -234,7 +234,7 @@ def scored(docs: DataFrame, training: str) -> DataFrame:
 
     known = found.where("count > 0").groupBy("batch").agg(F.collect_list(F.struct("at", "count")).alias("known"))
     return batches.select("batch", "doc_id", "held_out", "text", "offsets").join(rated, "batch").join(known, "batch", "left").mapInArrow(
-        finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        tidy(finish), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, table_dir: str) -> DataFrame:

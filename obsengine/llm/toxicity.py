@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsengine.llm.tables import last_of_first, read_table, stored
-from obsengine.llm.words import ONLY_LETTERS, blocks, text_bytes, word_bounds, word_hashes
+from obsengine.llm.words import ONLY_LETTERS, blocks, text_bytes, tidy, word_bounds, word_hashes
 
 WINDOW, STRIDE = 32, 24
 #: Most different labelled texts of each class that training reads.
@@ -287,7 +287,7 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     docs = docs.drop("toxicity")
     schema = docs.select("*", F.lit(0.0).cast("double").alias("toxicity")).schema
-    return docs.mapInArrow(score, schema)
+    return docs.mapInArrow(tidy(score), schema)
 
 
 def _labelled(spark: SparkSession, table_dir: str) -> DataFrame:
