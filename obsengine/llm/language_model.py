@@ -50,10 +50,17 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return run[np.arange(len(data) + n) + np.repeat((ORDER - 1) * np.arange(n), np.diff(offsets) + 1)]
 
 
+def _begins(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of some ordered values is the first of its kind."""
+    return np.append(np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1])
+
+
 def _add_up(runs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs in order and how often each was seen."""
-    runs, at = np.unique(runs, return_inverse=True)
-    return runs, np.bincount(at, times, len(runs)).astype(np.int64)
+    order = np.argsort(runs)
+    runs = runs[order]
+    first = np.flatnonzero(_begins(runs))
+    return runs[first], np.add.reduceat(times[order], first)
 
 
 def _distinct(data: np.ndarray, offsets: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,13 +101,17 @@ def _unpacked_runs(packed: bytes) -> np.ndarray:
 def probabilities(runs: np.ndarray, times: np.ndarray, p: np.ndarray, orders: range) -> np.ndarray:
     """Probability of each run's last byte after its others, by contexts of the given lengths.
 
-    `p` is what shorter contexts say. `runs` are distinct and hold all that
-    were seen after their contexts.
+    `p` is what shorter contexts say. `runs` are distinct, in order, and hold
+    all that were seen after their contexts.
     """
     for order in orders:
-        ends, one, at = np.unique(runs & ((1 << 8 * (order + 1)) - 1), return_index=True, return_inverse=True)
-        n, below = np.bincount(at, times, len(ends)), p[one]
-        _, context = np.unique(ends >> 8, return_inverse=True)
+        last = (1 << 8 * (order + 1)) - 1
+        if len(runs) and runs[-1] > last:
+            ends, one, at = np.unique(runs & last, return_index=True, return_inverse=True)
+            n, below = np.bincount(at, times, len(ends)), p[one]
+        else:
+            ends, at, n, below = runs, slice(None), times, p
+        context = np.cumsum(_begins(ends >> 8)) - 1
         seen = n > 0
         total, kinds = np.bincount(context, n), np.bincount(context, seen)
         left = np.maximum(1 - np.bincount(context, below * seen), 1e-12)
@@ -118,35 +129,22 @@ def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return distinct, index, np.concatenate([np.diff(first) for _, first in found])
 
 
-def _short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the last three bytes of runs; there are at most 2**24 of these."""
-    for batch in batches:
-        for runs, times in zip(batch["runs"], batch["times"]):
-            runs = np.concatenate([_unpacked_runs(x) for x in runs.as_py()])
-            times = np.concatenate([_unpacked(x, np.int32) for x in times.as_py()])
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _add_up(runs & 0xFFFFFF, times)], ["run", "n"])
-
-
-def _byte_scores(data: np.ndarray, offsets: np.ndarray, runs: np.ndarray, logs: np.ndarray) -> np.ndarray:
-    """log10 probability of each text, its end included, from those of its distinct runs."""
-    order = np.argsort(runs)
-    runs, logs = runs[order], logs[order]
-    place = lambda run: (run * 0x9E3779B97F4A7C1 >> 20) & 0x3FFFFF
-    # Most runs are found at a place of their own, the others by a search.
-    table = np.zeros(1 << 22, np.int32)
-    table[place(runs)] = np.arange(len(runs))
-    scores = []
+def _byte_scores(data: np.ndarray, offsets: np.ndarray, parts: int, logs: np.ndarray) -> np.ndarray:
+    """log10 probability of each text, its end included, from those of all distinct runs in the order of `_order_of_parts`."""
+    found = []
     for i, j in blocks(offsets):
         at = offsets[i:j + 1] - offsets[i]
-        run = _runs(data[offsets[i]:offsets[j]], at)
-        row = table[place(run)]
-        other = np.flatnonzero(runs[row] != run)
-        row[other] = np.searchsorted(runs, run[other])
-        scores.append(np.diff(np.append(0, np.cumsum(logs[row], dtype=np.float64))[at + np.arange(len(at))]))
-    return np.concatenate(scores)
+        own, place = np.unique(_runs(data[offsets[i]:offsets[j]], at), return_inverse=True)
+        found.append((at, own, place.astype(np.int32)))
+    runs = np.sort(np.concatenate([own for _, own, _ in found]))
+    runs = runs[_begins(runs)]
+    in_order = np.empty(len(runs), np.float32)
+    in_order[_order_of_parts(runs, parts)[0]] = logs
+    return np.concatenate([np.diff(np.append(0, np.cumsum(in_order[np.searchsorted(runs, own)][place], dtype=np.float64))[at + np.arange(len(at))])
+                           for at, own, place in found])
 
 
-BATCHES = "batch long, doc_id array<long>, held_out array<boolean>, text binary, offsets array<long>, runs array<binary>, times array<binary>, hashes array<long>, counts array<int>"
+BATCHES = "batch long, doc_id array<long>, held_out array<boolean>, text binary, offsets array<long>, runs array<binary>, times array<binary>, ends array<int>, ends_times array<int>, hashes array<long>, counts array<int>"
 
 
 def scored(docs: DataFrame, training: str) -> DataFrame:
@@ -173,19 +171,23 @@ def scored(docs: DataFrame, training: str) -> DataFrame:
                 counts = np.bincount(index[np.repeat(~held[i:j], sizes)], minlength=len(distinct))
                 runs, times = _distinct(text, at, held[i:j])
                 order, cuts = _order_of_parts(runs, parts)
+                ends, ends_times = _add_up(runs & 0xFFFFFF, times)
                 yield pa.RecordBatch.from_pylist([{
                     "batch": (int(batch["task"][0].as_py()) << 32) + number, "doc_id": ids.slice(i, j - i).to_pylist(),
                     "held_out": held[i:j].tolist(), "text": pa.compress(text, "zstd", asbytes=True), "offsets": at,
                     "runs": [_packed_runs(x) for x in np.split(runs[order], cuts)], "times": [_packed(x) for x in np.split(times[order].astype(np.int32), cuts)],
-                    "hashes": distinct.view(np.int64), "counts": counts.astype(np.int32)}], schema)
+                    "ends": ends.astype(np.int32), "ends_times": ends_times.astype(np.int32), "hashes": distinct.view(np.int64), "counts": counts.astype(np.int32)}], schema)
                 number += 1
 
     schema = pa.schema([("batch", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("text", pa.binary()),
                         ("offsets", pa.list_(pa.int64())), ("runs", pa.list_(pa.binary())), ("times", pa.list_(pa.binary())),
+                        ("ends", pa.list_(pa.int32())), ("ends_times", pa.list_(pa.int32())),
                         ("hashes", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
     batches = stored(docs.withColumn("task", F.spark_partition_id()).mapInArrow(tidy(read), BATCHES), "words-of-batches")
 
-    short = batches.select("runs", "times").mapInArrow(tidy(_short_runs), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).orderBy("run").toArrow()
+    # The last three bytes of runs; there are at most 2**24 of these.
+    short = (batches.select(F.explode(F.arrays_zip(F.col("ends").alias("run"), F.col("ends_times").alias("n"))).alias("end"))
+             .groupBy("end.run").agg(F.sum("end.n").alias("n")).orderBy("run").toArrow())
     ends_of_runs = short["run"].to_numpy()
     by_short = probabilities(ends_of_runs, short["n"].to_numpy(), np.full(len(ends_of_runs), 1 / 256), range(3))
 
@@ -224,9 +226,7 @@ def scored(docs: DataFrame, training: str) -> DataFrame:
                 known, logs = (np.diff(np.append(0, np.cumsum(x))[first]) for x in (own > 0, np.log10(own + 1)))
                 n = n.astype(np.int64) + 1
                 # The texts have the runs that were asked for, in the order in which the answers come.
-                runs, _ = _distinct(data, offsets, held.to_numpy(zero_copy_only=False))
-                order, _ = _order_of_parts(runs, parts)
-                score = _byte_scores(data, offsets, runs[order], np.concatenate([_unpacked(x, np.float32) for x in batch["logs"][r].as_py()]))
+                score = _byte_scores(data, offsets, parts, np.concatenate([_unpacked(x.as_py(), np.float32) for x in batch["logs"][r].values]))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][r].values, held, pa.array(n), pa.array(known.astype(np.int64) + (ends > 0)),
                      pa.array(np.full(len(n), total, np.int64)), pa.array(logs + np.log10(ends + 1) - n * cost), pa.array(score)],

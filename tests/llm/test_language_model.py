@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from obsengine.llm.language_model import TRAINING, _add_up, _byte_scores, _runs, probabilities, scored
+from obsengine.llm.language_model import TRAINING, _add_up, _byte_scores, _order_of_parts, _runs, probabilities, scored
 from obsengine.llm.words import text_bytes
 
 
@@ -24,7 +24,9 @@ def test_byte_probabilities_add_up_to_one():
     assert (p > 0).all()
     assert np.bincount(np.searchsorted(contexts, runs >> 8), p) == pytest.approx(np.ones(len(contexts)), abs=1e-5)
     # A text's score is the sum over its bytes and its end.
-    one = _byte_scores(*text_bytes(texts), runs, np.log10(p))
+    own = np.unique(seen)
+    dealt = own[_order_of_parts(own, 3)[0]]
+    one = _byte_scores(*text_bytes(texts), 3, np.log10(p[np.searchsorted(runs, dealt)]))
     each = dict(zip(runs.tolist(), np.log10(p)))
     assert one == pytest.approx([sum(each[r] for r in _runs(*text_bytes(pa.array([t]))).tolist()) for t in texts.to_pylist()])
 
