@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsengine.llm.tables import read_table, stored
-from obsengine.llm.words import blocks, text_bytes, tidy, word_hashes
+from obsengine.llm.words import BLOCK_BYTES, blocks, text_bytes, tidy, word_hashes
 
 #: A byte that UTF-8 never uses stands before and after every text.
 EDGE = 0xFF
@@ -65,13 +65,13 @@ def _add_up(runs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _distinct(data: np.ndarray, offsets: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs of some texts in order, and how often each stands in those that are not held out."""
-    found = []
-    for a, b in blocks(offsets):
+    runs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for a, b in blocks(offsets, 2 * BLOCK_BYTES):
         part = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
         # The lowest bit tells whether a run is held out.
-        found.append(np.unique(_runs(*part) * 2 + np.repeat(held[a:b], np.diff(part[1]) + 1), return_counts=True))
-    runs, times = (np.concatenate(x) for x in zip(*found))
-    return _add_up(runs >> 1, times * (1 - (runs & 1)))
+        own, n = np.unique(_runs(*part) * 2 + np.repeat(held[a:b], np.diff(part[1]) + 1), return_counts=True)
+        runs, times = _add_up(np.append(runs, own >> 1), np.append(times, n * (1 - (own & 1))))
+    return runs, times
 
 
 def _order_of_parts(runs: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:

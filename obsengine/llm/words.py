@@ -8,6 +8,7 @@ words except with a chance of about 2**-60 per compared pair.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import wraps
 
@@ -48,16 +49,25 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def hand_back_memory() -> None:
+    """Give memory that Arrow and numpy no longer use back to the system."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call; others need none.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def tidy(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A step over Arrow batches that hands back unused memory at its end.
 
-    Spark keeps Python workers for later tasks. What Arrow's pool still holds
-    of the last one would otherwise count against the executor all that time.
+    Spark keeps Python workers for later tasks. What they still hold of the
+    last one would otherwise count against the executor all that time.
     """
     @wraps(step)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from step(batches)
-        pa.default_memory_pool().release_unused()
+        hand_back_memory()
 
     return run
 
