@@ -9,8 +9,7 @@ from obsengine.functions.columns import (
     first_element,
     format_time,
     parse_decimal,
-    struct_field,
     value_range,
     widen,
 )
-from obsengine.functions.json import parse_json_payload, rows_to_json, is_json_object
+from obsengine.functions.json import is_json_object, rows_to_json

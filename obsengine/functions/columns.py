@@ -24,11 +24,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def struct_field(path: str) -> Column:
-    """A nested field such as 'main.temp'; null when any parent is null."""
-    return F.col(path)
-
-
 def first_element(array, field: str) -> Column:
     """A field of the first array element; null for a null or empty array."""
     return F.get(_col(array), 0).getField(field)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def is_json_object(text) -> Column:
@@ -21,14 +20,6 @@ def is_json_object(text) -> Column:
     return F.json_object_keys(c).isNotNull() & closes & alone
 
 
-def parse_json_payload(df: DataFrame, column: str, schema: T.StructType,
-                       keep: list[str] | None = None) -> DataFrame:
-    """Parse a JSON text column with a fixed schema and expand its fields."""
-    keep = keep or []
-    return df.select(*keep, F.from_json(F.col(column), schema).alias("__payload")) \
-             .select(*keep, "__payload.*")
-
-
 def rows_to_json(df: DataFrame, column: str = "value") -> DataFrame:
     """Encode every row as JSON text in one column; null fields are omitted."""
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(column))

@@ -88,12 +88,6 @@ def filter_keys(df: DataFrame, key: str, values: Iterable[str]) -> DataFrame:
     return df.where(F.col(key).isin(list(values)))
 
 
-def filter_above_threshold(df: DataFrame, value, threshold: float) -> DataFrame:
-    """Strictly above a threshold; `value` is a numeric column expression."""
-    col = F.col(value) if isinstance(value, str) else value
-    return df.where(col > F.lit(threshold))
-
-
 def rename_and_drop(df: DataFrame, mapping: dict[str, str], drop: Iterable[str] = ()) -> DataFrame:
     """Rename columns so joins are unambiguous, then drop helper columns."""
     return df.withColumnsRenamed(mapping).drop(*drop)

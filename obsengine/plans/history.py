@@ -529,9 +529,9 @@ def flat_observations_partitioned_write(spark: SparkSession, table_dir: str) ->
         .withColumn("day", F.to_date("general_date"))
     out = new_run_dir(spark, "observations_by_country_day")
     write_table(flat, out, partition_by=["sys_country", "day"])
-    # The rows per partition come from a second scan that reads only the
-    # country and time columns, cheaper than listing every written folder.
-    return flat.groupBy("sys_country", "day").agg(F.count(F.lit(1)).alias("rows"))
+    # With the schema given, a country such as '12' stays text. Both columns come from folder names.
+    written = spark.read.schema(flat.schema).parquet(out)
+    return written.groupBy("sys_country", "day").agg(F.count(F.lit(1)).alias("rows"))
 
 
 FLAT_OBSERVATIONS_PARTITIONED_WRITE_SQL = """

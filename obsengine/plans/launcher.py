@@ -13,6 +13,7 @@ All paths derive from one base folder:
 
 from __future__ import annotations
 
+import argparse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from obsengine.plans.history import build_baseline
 from obsengine.plans.models import train_country_model
-from obsengine.session import ensure_utc, new_run_dir
+from obsengine.session import build_session, ensure_utc, new_run_dir
 from obsengine.sources.dimensions import read_dimension
 from obsengine.sources.envelopes import scan_baseline
 from obsengine.sources.observations import read_observations, scan_observations, stream_observation_table, stream_observations
@@ -89,24 +90,23 @@ def analysis_entry_modes(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: <mode> <observations folder> <base folder> [<allow-list table>].
+    """Command line: <mode> <observations folder> <base folder> [<allow-list table>] [--format json|parquet].
 
-    The history is read as Parquet (or JSON lines with a .json suffix) with
-    the fixed schema; in `on` mode the observations folder is streamed.
+    In `on` mode the observations folder is streamed, otherwise it is read
+    as a whole. A path that ends in .json is taken as JSON unless told otherwise.
     """
-    import sys
+    parser = argparse.ArgumentParser(prog="python -m obsengine", description="Run one analysis mode over a folder of observations.")
+    parser.add_argument("mode", choices=MODES)
+    parser.add_argument("observations", help="folder of observation files")
+    parser.add_argument("base", help="folder for the baseline, the model, the outputs and the checkpoints")
+    parser.add_argument("allowed", nargs="?", help="Parquet table of the country codes that get files of their own")
+    parser.add_argument("--format", choices=("json", "parquet"), help="format of the observation files")
+    args = parser.parse_args(argv)
 
-    from obsengine.session import build_session
-
-    args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) < 3:
-        raise SystemExit("usage: python -m obsengine <off|training|on> <observations> <base> [<allow-list>]")
-    mode, source_dir, base = args[:3]
     spark = SparkSession.getActiveSession() or build_session()
-    fmt = "json" if source_dir.endswith(".json") else "parquet"
-    history = scan_observations(spark, source_dir, fmt)
-    allowed = spark.read.parquet(args[3]) if len(args) > 3 else None
-    report = launch(spark, mode, base, history,
-                    lambda: stream_observations(spark, source_dir, fmt, 1), allowed)
+    fmt = args.format or ("json" if args.observations.endswith(".json") else "parquet")
+    history = scan_observations(spark, args.observations, fmt)
+    allowed = spark.read.parquet(args.allowed) if args.allowed else None
+    report = launch(spark, args.mode, args.base, history,
+                    lambda: stream_observations(spark, args.observations, fmt, 1), allowed)
     report.show(truncate=False)
-

@@ -20,7 +20,7 @@ def validate_observations(spark: SparkSession, observations: DataFrame, out: str
     every other partition is the quarantine. Returns the written table."""
     labeled = label_observations(observations)
     flat = flatten_observations(labeled, keep=["reason"])
-    write_table(flat, out, partition_by=["reason"])
+    write_table(flat, out, partition_by=["reason"], rebalance=False)
     return spark.read.schema(flat.schema).parquet(out)
 
 

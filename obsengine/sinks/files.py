@@ -43,16 +43,17 @@ def write_enveloped_json(df: DataFrame, path: str, single_file: bool = False,
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> None:
+                fmt: str = "parquet", rebalance: bool = True) -> None:
     """Write a table; with `partition_by`, overwrite only the partitions written.
 
     Rows are rebalanced on the partition columns first, into the session's
     shuffle partition count: each partition folder gets few files, all tasks
     write, and adaptive execution splits a hot partition value over several
-    tasks instead of one.
+    tasks instead of one. Without `rebalance` rows stay where they are and no
+    shuffle is needed, which suits columns with a handful of values.
     """
     writer_df = df
-    if partition_by:
+    if partition_by and rebalance:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         writer_df = df.hint("rebalance", n, *partition_by)
     writer = writer_df.write.mode("overwrite").format(fmt)

@@ -78,3 +78,13 @@ def test_launcher_runs_the_three_modes_in_order(spark, tables):
     assert report[("training", "model")] == 2
     assert report[("on", "window_metrics")] == report[("on", "baseline_deltas")] > 0
     assert report[("on", "flat_rows")] > report[("on", "window_metrics")] / 10
+
+
+def test_command_line_takes_a_folder_of_json_files(spark, tables, scratch):
+    # One file, as rows of later files could be too late for closed windows.
+    read_observations(spark, tables).coalesce(1).write.json(f"{scratch}/landed")
+    for mode in launcher.MODES:
+        launcher.main([mode, f"{scratch}/landed", f"{scratch}/job", "--format", "json"])
+    written = O.read_csv_output(spark, f"{scratch}/job/online/{O.WINDOW_METRICS}", WINDOW_METRICS_SCHEMA)
+    ok, msg = same_rows(written.toPandas(), duckdb_result(tables, online.ONLINE_WINDOW_METRICS_SQL))
+    assert ok, msg

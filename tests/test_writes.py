@@ -48,3 +48,14 @@ def test_compaction_keeps_duplicates_and_can_rerun(spark, tables, scratch):
     assert again.count() == 2 * n
     countries = [d for d in os.listdir(f"{scratch}/summary") if d.startswith("sys_country=")]
     assert len(countries) == first_countries
+
+
+def test_partition_report_and_validation_count_written_rows(spark, scratch):
+    # Observations made up for the test: a code that looks like a number, a null code and a null time.
+    rows = [(c, t) for c, t, n in (("12", "1759276800", 3), (None, "1759276800", 2), ("DE", None, 1)) for _ in range(n)]
+    made = spark.createDataFrame(rows, "c string, dt string").select(F.struct(F.col("c").alias("country")).alias("sys"), "dt", F.lit("200").alias("cod"))
+    made.write.parquet(f"{scratch}/observations.parquet")
+    got = {(r.sys_country, r.day): r.rows for r in history.flat_observations_partitioned_write(spark, scratch).collect()}
+    assert got == {("12", dt.date(2025, 10, 1)): 3, (None, dt.date(2025, 10, 1)): 2, ("DE", None): 1}
+    reasons = {(r.reason, r.sys_country): r.rows for r in quality.observation_validation(spark, scratch).collect()}
+    assert reasons == {("accepted", "12"): 3, ("no_country", None): 2, ("bad_time", "DE"): 1}
