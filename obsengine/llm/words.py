@@ -143,7 +143,8 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> Iterator[
         run = mix(run)
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= size:
-            yield np.unique(run[a:b - size + 1])
+            own = np.sort(run[a:b - size + 1])
+            yield own[np.append(True, own[1:] != own[:-1])]
         elif b > a:
             h = np.full(1, b - a, np.uint64)
             for k in range(a, b):
