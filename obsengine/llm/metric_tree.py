@@ -94,7 +94,8 @@ class Tree:
             if not len(going):
                 return ids, scores
             for at in np.unique(page[going]):
-                rows = going[page[going] == at]
+                # Queries that have k scores already come along if they can't leave the page out.
+                rows = np.flatnonzero((bound[:, at] < np.inf) & (bound[:, at] <= limit) & ((page == at) | (least > -np.inf)))
                 bound[rows, at] = np.inf
                 if self.leaf[at]:
                     self._score(at, rows, own, queries, away[rows, at], limit[rows], ids, scores, least)
