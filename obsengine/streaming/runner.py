@@ -18,17 +18,22 @@ def checkpoint_path(root: str, name: str) -> str:
 #: What stands for null in CSV sinks, so that empty text stays empty text.
 NULL_TEXT = "\\N"
 
+#: Most rows of a CSV file. Values may hold line breaks, so a file is read by one task.
+ROWS_PER_FILE = 200_000
+
 
 def csv_writer(df: DataFrame, path: str, root: str, name: str, partition_by: list[str] | None = None):
     """Append headerless CSV under a stable query name and checkpoint.
 
     White space inside values is kept (Spark's CSV writer trims it unless
-    told otherwise), and a value with a line break is quoted.
+    told otherwise), and a value with a line break is quoted. Files are kept
+    short, because a reader cannot split them.
     """
     writer = (df.writeStream.queryName(name).outputMode("append").format("csv")
               .option("path", path)
               .option("checkpointLocation", checkpoint_path(root, name))
               .option("header", False)
+              .option("maxRecordsPerFile", ROWS_PER_FILE)
               .option("nullValue", NULL_TEXT)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
