@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from obsengine.functions.columns import value_range
 from obsengine.operators import metrics as M
 from obsengine.streaming import online as O
-from obsengine.streaming.runner import NULL_TEXT, checkpoint_path
+from obsengine.streaming.runner import NULL_TEXT, ROWS_PER_FILE, checkpoint_path
 
 FEATURE_WINDOWS = "feature_windows"
 
@@ -27,7 +27,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by, "batch_id")
-       .option("header", False).option("ignoreLeadingWhiteSpace", False)
+       .option("header", False).option("maxRecordsPerFile", ROWS_PER_FILE).option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False).option("nullValue", NULL_TEXT)
        .csv(path))
 
