@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from obsengine.functions.json import rows_to_json
-from obsengine.session import new_run_dir
+from obsengine.session import new_run_dir, setting, shuffles_freed
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+#: Partitions that a task writes side by side; it sorts its rows only when it meets more.
+FEW_VALUES = 16
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -19,7 +23,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     use nor a lost executor runs the steps before it again.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -49,8 +54,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     Rows are rebalanced on the partition columns first, into the session's
     shuffle partition count: each partition folder gets few files, all tasks
     write, and adaptive execution splits a hot partition value over several
-    tasks instead of one. Without `rebalance` rows stay where they are and no
-    shuffle is needed, which suits columns with a handful of values.
+    tasks instead of one. Without `rebalance` rows stay where they are: each
+    task keeps a file open per partition, so nothing is shuffled or sorted,
+    which suits columns with a handful of values.
     """
     writer_df = df
     if partition_by and rebalance:
@@ -60,7 +66,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = (writer.partitionBy(*partition_by)
                   .option("partitionOverwriteMode", "dynamic"))
-    writer.save(path)
+    with setting(df.sparkSession, OPEN_FILES, "0" if rebalance else str(FEW_VALUES)):
+        writer.save(path)
 
 
 def write_csv_by_key(df: DataFrame, path: str, key: str) -> None:
