@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from obsengine.functions.columns import INTEGER_TEXT, parse_decimal
 from obsengine.operators.ordering import running_max_before
+from obsengine.operators.parts import in_bounded_parts
 from obsengine.schemas import FLAT_COLUMNS
 
 # Rejection reasons, checked in this order; the first that applies wins.
@@ -47,7 +48,7 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFr
 def dedupe_readings(flat: DataFrame, key: str = "general_id", time: str = "general_date") -> DataFrame:
     """One row per (key, time): among differing copies, the row whose flat
     columns are smallest in column order, nulls first."""
-    keep = flat.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    keep = in_bounded_parts(flat.where(F.col(key).isNotNull() & F.col(time).isNotNull()), flat, key, time)
     others = [c for c in FLAT_COLUMNS if c not in (key, time)]
     return dedupe_by_key(keep.select(key, time, *others), [key, time], others)
 
