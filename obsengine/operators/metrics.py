@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsengine.functions.columns import format_time, value_range, widen
+from obsengine.operators.parts import in_bounded_parts
 
 WINDOW_SIZE = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
@@ -127,6 +128,16 @@ def bucket_partials(df: DataFrame, keys: list[str], time: str = "t", slide_secon
     return df.groupBy(*keys, F.floor(F.col(time) / slide_seconds).alias("bucket")).agg(*aggs)
 
 
+def row_partials(df: DataFrame, keys: list[str], time: str = "t", slide_seconds: int = 300,
+                 measures: tuple[str, ...] = ("temp",)) -> DataFrame:
+    """Each row as partials of its own, for keys with too few rows per bucket to reduce them first."""
+    cols = [F.lit(1).cast("long").alias("rows"), F.col(time).alias("t_max")]
+    for m in measures:
+        cols += [F.col(m).isNotNull().cast("long").alias(f"{m}_n"), F.col(m).cast("double").alias(f"{m}_sum"),
+                 F.col(m).alias(f"{m}_max"), F.col(m).alias(f"{m}_min")]
+    return df.select(*keys, F.floor(F.col(time) / slide_seconds).alias("bucket"), *cols)
+
+
 def _combine(measures: tuple[str, ...]) -> list[Column]:
     aggs = [F.sum("rows").alias("rows"), F.max("t_max").alias("t_max")]
     for m in measures:
@@ -149,14 +160,16 @@ def mean_of(m: str) -> Column:
 
 
 def windows_from_partials(partials: DataFrame, keys: list[str], size_seconds: int = 600,
-                          slide_seconds: int = 300, measures: tuple[str, ...] = ("temp",)) -> DataFrame:
+                          slide_seconds: int = 300, measures: tuple[str, ...] = ("temp",),
+                          source: DataFrame | None = None) -> DataFrame:
     """Sliding windows combined from bucket partials.
 
     A window of `size_seconds` starting every `slide_seconds` is the union of
     size/slide consecutive buckets; each bucket is sent to the windows that
     contain it and the partials are combined. The result has the combined
     partial columns and a `window` struct of start and end timestamps, the
-    same shape as `F.window`.
+    same shape as `F.window`. With `source`, the rows that the partials come
+    from, the work is dealt out in parts that do not grow with them.
     """
     if size_seconds % slide_seconds:
         raise ValueError("window size must be a multiple of the slide")
@@ -168,6 +181,8 @@ def windows_from_partials(partials: DataFrame, keys: list[str], size_seconds: in
     # same partials then shares one shuffle, which adaptive execution reuses.
     spread = (partials.select(*keys, starts.alias("start_bucket"), *cols)
                       .where(F.col("start_bucket").isNotNull()))
+    if source is not None:
+        spread = in_bounded_parts(spread, source, *keys, "start_bucket")
     combined = spread.groupBy(*keys, "start_bucket").agg(*_combine(measures))
     start = F.col("start_bucket") * slide_seconds
     window = F.struct(F.timestamp_seconds(start).alias("start"),

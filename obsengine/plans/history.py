@@ -399,7 +399,10 @@ FROM stats s LEFT JOIN modes m ON s.city_id = m.city_id
 def city_windows(partials: DataFrame) -> DataFrame:
     """Per-city sliding windows (rows, temperature metrics), text bounds."""
     per_city = partials.groupBy("city_id", "bucket").agg(*M._combine(("temp",)))
-    w = M.windows_from_partials(per_city, ["city_id"], 600, 300)
+    return _city_window_rows(M.windows_from_partials(per_city, ["city_id"], 600, 300))
+
+
+def _city_window_rows(w: DataFrame) -> DataFrame:
     w = M.format_window_bounds(w.select("city_id", "window", F.col("rows").alias("n"),
                                         *M.stats_columns("temp", "on_")))
     return w.select("city_id", "windowStart", "windowEnd", "n", "on_avg", "on_max", "on_min", "on_diff")
@@ -408,7 +411,10 @@ def city_windows(partials: DataFrame) -> DataFrame:
 def city_window_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sliding-window temperature metrics per city id, every window."""
     ensure_utc(spark)
-    return city_windows(city_partials(read_observations(spark, table_dir)))
+    observations = read_observations(spark, table_dir)
+    r = filter_not_null(readings(observations), "city_id", "t")
+    # A city rarely has two readings in five minutes.
+    return _city_window_rows(M.windows_from_partials(M.row_partials(r, ["city_id"]), ["city_id"], 600, 300, source=observations))
 
 
 CITY_WINDOW_METRICS_SQL = f"""
