@@ -1,7 +1,9 @@
 """The watch for silent cities on made-up landings."""
 
+import glob
 import os
 
+from obsengine.session import setting
 from obsengine.sources.observations import stream_feed
 from obsengine.streaming.silence import read_alarms, run_silence_watch, watch_batches
 
@@ -50,3 +52,20 @@ def test_a_replayed_batch_replaces_itself(spark, scratch):
         write(batches[n], n)
     assert _changes(spark, f"{scratch}/out") == EXPECTED
     assert os.path.isdir(f"{scratch}/out/cities/batch_id=3")
+
+
+def test_a_batch_writes_few_files_however_many_partitions_are_shuffled_into(spark, scratch):
+    write = watch_batches(f"{scratch}/out")
+    with setting(spark, "spark.sql.shuffle.partitions", "60"):
+        for n in range(2):
+            rows = spark.range(n * 500, 1000).selectExpr(f"{n} AS landing", "string(id) AS id", f"string({n * 2 * DAY}) AS dt")
+            write(rows, n)
+            assert len(glob.glob(f"{scratch}/out/cities/batch_id={n}/*.parquet")) < 10
+    assert len(_changes(spark, f"{scratch}/out")) == 500
+
+
+def test_a_batch_without_usable_readings_keeps_the_cities(spark, scratch):
+    write = watch_batches(f"{scratch}/out")
+    for n, rows in enumerate([[(0, "a", "0"), (0, "b", "0")], [(1, None, "9"), (1, "a", "x")], [(2, "a", str(2 * DAY))]]):
+        write(spark.createDataFrame(rows, "landing long, id string, dt string"), n)
+    assert _changes(spark, f"{scratch}/out") == [(2, "b", "silent", 2.0)]
